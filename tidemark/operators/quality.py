@@ -34,9 +34,10 @@ class Rule:
     def is_error(self) -> bool:
         return self.severity == "ERROR"
 
-    def fails_when(self) -> Column:
-        """Predicate that is true on a violating normalised row."""
-        c = F.col(self.column)
+    def fails_when(self, column: Column | None = None) -> Column:
+        """Predicate that is true on a violating normalised row; ``column``
+        replaces the rule's column when the value lives elsewhere."""
+        c = F.col(self.column) if column is None else column
         if self.kind == "not_null":
             return c.isNull()
         if self.kind == "not_negative":
@@ -88,7 +89,8 @@ def failed_names(flags: list[tuple[str, Column]]) -> Column:
 
 def check_table_rows(df: DataFrame, checks: dict[str, Column]) -> DataFrame:
     """Count violating rows for named predicates in one pass: one row per name."""
-    agg = df.agg(*[F.count_if(F.coalesce(p, F.lit(False))).alias(n) for n, p in checks.items()])
-    entries = [F.struct(F.lit(n).alias("constraint_name"), F.col(n).cast("long").alias("violations"))
-               for n in checks]
+    names = list(checks)
+    agg = df.agg(*[F.count_if(F.coalesce(checks[n], F.lit(False))).alias(f"c{i}") for i, n in enumerate(names)])
+    entries = [F.struct(F.lit(n).alias("constraint_name"), F.col(f"c{i}").cast("long").alias("violations"))
+               for i, n in enumerate(names)]
     return agg.select(F.inline(F.array(*entries)))
