@@ -59,7 +59,8 @@ def materialize(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # Read with the known schema, so an empty table reads back empty.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 class Ledger:
