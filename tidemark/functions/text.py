@@ -9,20 +9,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode space separators (including the no-break space) at either end.
-_EDGE_SPACES = r"^\p{Zs}+|\p{Zs}+$"
+# Unicode space separators (category Zs), stripped from both ends of text:
+# space, no-break space, ogham space mark, en quad through hair space,
+# narrow no-break space, medium mathematical space, ideographic space.
+SPACE_SEPARATORS = (
+    "\u0020\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u202f\u205f\u3000"
+)
 # A run of ASCII space, tab, newline, carriage return or form feed.
 _BLANK_RUN = r"[ \t\n\r\f]+"
+# Substrings that show a value holds a run to collapse.
+_RUN_MARKERS = ("  ", "\t", "\n", "\r", "\f")
 
 
 def clean_text(col: Column | str) -> Column:
     """Strip space separators from both ends, then collapse each run of
     whitespace to one space; an empty result becomes NULL.  Case and accents
     are kept.  Trimming happens first, so a tab at either end survives as a
-    space."""
+    space.
+
+    Most values are already clean, so the regular expression only runs on
+    values that contain a run to collapse."""
     c = F.col(col) if isinstance(col, str) else col
-    trimmed = F.regexp_replace(c, _EDGE_SPACES, "")
-    collapsed = F.regexp_replace(trimmed, _BLANK_RUN, " ")
+    trimmed = F.btrim(c, F.lit(SPACE_SEPARATORS))
+    needs_collapse = F.lit(False)
+    for marker in _RUN_MARKERS:
+        needs_collapse = needs_collapse | trimmed.contains(marker)
+    collapsed = F.when(needs_collapse, F.regexp_replace(trimmed, _BLANK_RUN, " ")).otherwise(trimmed)
     return F.nullif(collapsed, F.lit(""))
 
 
@@ -33,9 +46,18 @@ def fold_text(col: Column | str) -> Column:
 
 def parse_date(col: Column | str, formats) -> Column:
     """Read cleaned text as a date by the first layout whose shape matches;
-    impossible calendar dates and anything else give NULL."""
+    impossible calendar dates and anything else give NULL.
+
+    ``formats`` holds (shape regex, separator, part order) triples such as
+    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "-", "ymd").  Once the shape is
+    checked, the parts are put in ISO order and cast, which validates the
+    calendar date without a per-row formatter."""
     c = clean_text(col)
-    tries = [F.when(c.rlike(shape), F.try_to_date(c, pattern)) for shape, pattern in formats]
+    tries = []
+    for shape, sep, order in formats:
+        parts = F.split(c, sep if sep != "." else r"\.")
+        iso = F.concat_ws("-", *[F.get(parts, order.index(p)) for p in "ymd"])
+        tries.append(F.when(c.rlike(shape), iso.try_cast("date")))
     return F.coalesce(*tries) if len(tries) > 1 else tries[0]
 
 

@@ -112,21 +112,21 @@ def date_order_evidence(raw: DataFrame, aliases: dict[str, str], spec: FeedSpec
     Two passes: one aggregate finds the range of the year-first dates, a
     second counts the slash dates under both readings."""
     text = clean_text(F.col("date"))
-    ymd_shape, ymd_pattern = spec.date_formats[0]
+    ymd_shape = spec.date_formats[0][0]
     parts = F.split(text, "/")
     is_slash = text.rlike(r"^[0-9]+/[0-9]+/[0-9]{4}$")
     base = raw.select(
-        F.when(text.rlike(ymd_shape), F.try_to_date(text, ymd_pattern)).alias("_ymd"),
+        F.when(text.rlike(ymd_shape), text.try_cast("date")).alias("_ymd"),
         is_slash.alias("_slash"),
-        F.when(is_slash, parts.getItem(0).try_cast("int")).alias("_a"),
-        F.when(is_slash, parts.getItem(1).try_cast("int")).alias("_b"),
-        F.when(is_slash, parts.getItem(2).try_cast("int")).alias("_y"))
+        F.when(is_slash, F.get(parts, 0).try_cast("int")).alias("_a"),
+        F.when(is_slash, F.get(parts, 1).try_cast("int")).alias("_b"),
+        F.when(is_slash, F.get(parts, 2).try_cast("int")).alias("_y"))
     bounds = base.agg(F.min("_ymd").alias("lo"), F.max("_ymd").alias("hi")).first()
     lo, hi = F.lit(bounds["lo"]).cast("date"), F.lit(bounds["hi"]).cast("date")
 
     def as_date(day: str, month: str) -> Column:
         text_date = F.concat_ws("-", F.col("_y").cast("string"), F.col(month).cast("string"), F.col(day).cast("string"))
-        return F.try_to_date(text_date, "yyyy-M-d")
+        return text_date.try_cast("date")
     readings = {"day_month": ("_a", "_b"), "month_day": ("_b", "_a")}
     aggs = [F.count_if("_slash").alias("slash_rows")]
     for name, (day, month) in readings.items():

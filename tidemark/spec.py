@@ -30,7 +30,7 @@ class FeedSpec:
     # Raw text columns that are only cleaned, and those that are also lower-cased.
     cleaned_columns: tuple[str, ...] = ()
     folded_columns: tuple[str, ...] = ()
-    # Date layouts tried in order on cleaned text: (shape regex, datetime pattern).
+    # Date layouts tried in order on cleaned text: (shape regex, separator, part order).
     date_formats: tuple[tuple[str, str], ...] = field(default_factory=tuple)
 
     def raw_name(self, normalised: str) -> str:
@@ -54,7 +54,7 @@ MOVEMENTS = FeedSpec(
     folded_columns=("fund",),
     # Year-month-day first, then day/month/year; four-digit years, optional leading zeros.
     date_formats=(
-        (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
-        (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "d/M/yyyy"),
+        (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "-", "ymd"),
+        (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "/", "dmy"),
     ),
 )
