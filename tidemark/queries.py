@@ -391,3 +391,40 @@ def insights_report(spark: SparkSession, folder: str) -> DataFrame:
     """The reporting job: the fourteen analytics over history and current,
     one row per result row, tagged with the report's name."""
     return _as_report({name: fn(spark, folder) for name, fn in INSIGHT_REPORTS.items()})
+
+
+# -- the operational job: restart and full reload --------------------------------------------
+
+def load_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily load job, kill it inside the second successful attempt
+    after its change rows are written, start it again and return the
+    finished audit, renumbered: it equals an uninterrupted job's audit."""
+    from tidemark.plans.load_job import Interrupted, LoadJob, Warehouse, renumbered_finished
+    from tidemark.session import new_work_folder
+    feed = read_feed(spark, folder)
+    wh = Warehouse(spark, new_work_folder(spark, "restart"))
+    state = {"successes": 0, "stopped": False}
+
+    def stop_at(load_id: int, step: str) -> None:
+        if step == "applied":
+            state["successes"] += 1
+        if step == "changes_written" and state["successes"] == 1 and not state["stopped"]:
+            state["stopped"] = True
+            raise Interrupted(f"stopped inside load {load_id}")
+    try:
+        LoadJob(feed, wh, stop_at=stop_at).run_all()
+    except Interrupted:
+        pass
+    LoadJob(feed, wh).run_all()
+    return renumbered_finished(wh)
+
+
+def full_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild every table from scratch in one batch, publish it beside any
+    earlier version, switch readers, and return the rebuilt history."""
+    from tidemark.plans.reload import publish_rebuild, read_published
+    from tidemark.session import new_work_folder
+    ledger = Ledger(read_feed(spark, folder))
+    root = new_work_folder(spark, "reload")
+    publish_rebuild(ledger, root)
+    return read_published(spark, root, "history")
