@@ -111,7 +111,7 @@ class Ledger:
             raw = declared_only(raw, self.landing, self.spec)
             norm = normalize_rows(raw, self.aliases, self.spec, keep=("seq",))
             return stage_rows(norm, by=("seq",), spec=self.spec)
-        return self._get("staged", build, partition_by="seq")
+        return self._get("staged", build)
 
     def delta(self) -> DataFrame:
         """Appeared and vanished rows of every load, with their correction
