@@ -160,6 +160,6 @@ def table_constraints(current: DataFrame, history: DataFrame, audit: DataFrame,
 
 def assert_publishable(constraints: DataFrame) -> None:
     """Refuse to publish tables with any constraint violation."""
-    bad = constraints.where(F.col("violations") > 0).collect()
+    bad = constraints.where(F.col("violations") > 0).limit(1000).collect()
     if bad:
         raise RuntimeError("constraint violations: " + ", ".join(f"{r[0]}={r[1]}" for r in bad))

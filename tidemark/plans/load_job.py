@@ -89,11 +89,11 @@ class Warehouse:
             f"{self.root}/audit")
 
     def successes(self) -> list:
-        rows = self.audit().where(F.col("status") == SUCCESS).orderBy("load_id").collect()
-        return rows
+        return collect_control(self.audit().where(F.col("status") == SUCCESS).orderBy("load_id"),
+                               "successful loads", 10_000_000)
 
     def finished_runs(self) -> set:
-        return {r["run_at"] for r in self._read("runs", RUNS_SCHEMA).collect()}
+        return {r["run_at"] for r in collect_control(self._read("runs", RUNS_SCHEMA), "finished runs", 10_000_000)}
 
     def mark_run(self, t: dt.datetime) -> None:
         self.spark.createDataFrame([(t,)], RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/runs")

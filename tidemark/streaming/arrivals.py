@@ -41,8 +41,9 @@ MONITOR_SCHEMA = T.StructType([
     T.StructField("fingerprint", T.StringType(), False),
 ])
 
-# Arrivals handled per micro-batch: each is one landed file.
+# Arrivals handled per micro-batch, and files monitored: each is one landed file.
 MAX_ARRIVALS_PER_BATCH = 100_000
+MAX_FILES = 10_000_000
 
 
 def arrivals(spark: SparkSession, path: str) -> DataFrame:
@@ -86,7 +87,7 @@ def monitor_arrivals(feed: Feed, arrivals_path: str, output: str, checkpoint: st
         arrived = collect_control(batch.select("file_name", "landed_at", missing_columns().alias("missing")),
                                   "arrivals", MAX_ARRIVALS_PER_BATCH)
         seen = previous()
-        known = {r["file_name"] for r in seen.select("file_name").collect()}
+        known = {r["file_name"] for r in collect_control(seen.select("file_name"), "monitored files", MAX_FILES)}
         arrived = [r for r in sorted(arrived, key=lambda r: (r["landed_at"], r["file_name"]))
                    if r["file_name"] not in known]
         if not arrived:
@@ -94,12 +95,13 @@ def monitor_arrivals(feed: Feed, arrivals_path: str, output: str, checkpoint: st
         names = [r["file_name"] for r in arrived]
         rows_of = feed.movements.where(F.col("file_name").isin(names))
         landing = landed_files(feed).where(F.col("file_name").isin(names))
-        facts = {r["file_name"]: r for r in
-                 file_facts(rows_of, landing, aliases, rules).select("file_name", "rows", "fingerprint",
-                                                                    "snapshot_date").collect()}
-        first_of = {r["fingerprint"]: (r["landed_at"], r["file_name"]) for r in
-                    seen.groupBy("fingerprint").agg(F.min(F.struct("landed_at", "file_name")).alias("m"))
-                    .select("fingerprint", "m.landed_at", "m.file_name").collect()}
+        facts = {r["file_name"]: r for r in collect_control(
+            file_facts(rows_of, landing, aliases, rules).select("file_name", "rows", "fingerprint", "snapshot_date"),
+            "arrived files", MAX_ARRIVALS_PER_BATCH)}
+        firsts = (seen.groupBy("fingerprint").agg(F.min(F.struct("landed_at", "file_name")).alias("m"))
+                  .select("fingerprint", "m.landed_at", "m.file_name"))
+        first_of = {r["fingerprint"]: (r["landed_at"], r["file_name"])
+                    for r in collect_control(firsts, "monitored contents", MAX_FILES)}
         top = seen.agg(F.max("snapshot_date"), F.count(F.lit(1))).first()
         best, any_before = top[0], top[1] > 0
         out = []
