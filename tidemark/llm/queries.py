@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact_dedup, licences, packing, piece_tokens, simhash, token_store
+from tidemark.llm import exact_dedup, licences, packing, piece_tokens, repeats, simhash, token_store, toxicity
 from tidemark.session import new_work_folder
 
 
@@ -13,11 +13,34 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def held_out() -> Column:
+    """A third of the documents, by checksum of the id, is never trained on."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
+    """A classifier trained on the labelled documents that aren't held out."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out())
+    return toxicity.train_on(documents(spark, folder), labels)
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, and whether its label was kept out of training."""
+    scores = toxicity.score(documents(spark, folder), toxicity_model(spark, folder))
+    return scores.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are copies but for white space, and which one of each group stays."""
     return exact_dedup.find_copies(documents(spark, folder), digest_all=True)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What goes from each document because an earlier one has the same 50 bytes."""
+    return repeats.repeat_report(documents(spark, folder))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1,024 tokens."""
     return packing.pack_documents(documents(spark, folder), capacity=1024)
