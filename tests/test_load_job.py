@@ -4,6 +4,7 @@ nothing when run again."""
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -49,3 +50,35 @@ def test_job_equals_ledger_and_survives_a_kill(spark):
     assert _same(renumbered_finished(wh), ledger.audit())
     assert _same(renumbered_history(wh).select(*HIST), ledger.history_table().select(*HIST))
     assert _same(wh.current(), ledger.current())
+
+
+def test_a_restart_does_not_repeat_a_failed_attempt(spark, monkeypatch):
+    """Stopped after a FAILED attempt but before its run was marked as finished."""
+    folder = data_dir("sf0.001")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
+    job = LoadJob(read_feed(spark, folder), wh)
+    mark = wh.mark_run
+
+    def stop_after_failure(t):
+        if audit_report(wh).where("status = 'FAILED'").count():
+            raise Interrupted("killed")
+        mark(t)
+    monkeypatch.setattr(wh, "mark_run", stop_after_failure)
+    with pytest.raises(Interrupted):
+        job.run_all()
+    monkeypatch.setattr(wh, "mark_run", mark)
+    # An attempt that breaks off with an error is recorded with its text.
+    monkeypatch.setattr(job, "_apply", lambda a: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        job.run_all()
+    failed = wh.audit().where("status = 'FAILED'").orderBy("load_id").collect()
+    assert len({r.run_at for r in failed}) == len(failed) and "ZeroDivisionError" in failed[-1].error_message
+
+
+def test_a_table_that_cannot_be_read_is_not_taken_for_an_empty_one(spark):
+    root = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    assert Warehouse(spark, root).successes() == []
+    with open(f"{root}/audit", "w") as broken:
+        broken.write("this is no Parquet file")
+    with pytest.raises(Exception, match="audit"):
+        Warehouse(spark, root).successes()

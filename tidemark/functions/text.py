@@ -6,6 +6,8 @@ code generation and are folded and de-duplicated by Catalyst.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -67,7 +69,8 @@ def map_alias(col: Column | str, aliases: dict[str, str]) -> Column:
     key = fold_text(col)
     if not aliases:
         return F.lit(None).cast("string")
-    literal = F.create_map(*[F.lit(x) for kv in sorted(aliases.items()) for x in kv])
+    # One literal, folded once, whatever the number of aliases.
+    literal = F.from_json(F.lit(json.dumps(aliases)), "map<string,string>")
     return F.try_element_at(literal, key)
 
 

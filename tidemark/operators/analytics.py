@@ -243,7 +243,7 @@ def net_by_fund(current: DataFrame, spec: FeedSpec = MOVEMENTS) -> DataFrame:
 def volume_by_entity(current: DataFrame, spec: FeedSpec = MOVEMENTS) -> DataFrame:
     """Rows, traded volume (sum of absolute amounts) and net per entity; rows
     without an entity are reported under a label."""
-    entity = F.coalesce(F.col("commercial_name"), F.lit(NO_ENTITY_LABEL)).alias("commercial_name")
+    entity = F.coalesce(F.col("commercial_name"), F.lit(NO_ENTITY_LABEL)).alias("entity")
     return current.groupBy(entity).agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         money_sum(F.abs(F.col(spec.amount_column))).alias("volume"),
@@ -275,7 +275,7 @@ def quality_impact(current: DataFrame, spec: FeedSpec = MOVEMENTS) -> DataFrame:
         money_sum_or_zero(F.when(amount < 0, amount)).alias("negative_sum"),
         money_sum(net_flow(spec)).alias("net"),
         F.count_if(amount.isNull()).cast("long").alias("null_amount_rows"),
-        F.avg(F.abs(amount)).cast("double").alias("_mean_abs"),
+        F.try_divide(F.sum(F.abs(amount)).cast("double"), F.count(amount).cast("double")).alias("_mean_abs"),
         _pct(F.count_if(F.col("commercial_name").isNull()), rows).alias("pct_no_entity"),
     )
     return agg.select(
@@ -341,7 +341,7 @@ def client_positions(delta: DataFrame, loads: DataFrame, spec: FeedSpec = MOVEME
     spans = acc.where(F.col("rows") > 0).select(
         "client_id", "rows", F.when(F.col("_n") > 0, F.col("_net")).cast(MONEY_TOTAL).alias("net"),
         F.explode(F.sequence(F.col("seq"), F.col("_until"))).alias("seq"))
-    ids = F.broadcast(loads.select("seq", "load_id"))
+    ids = loads.select("seq", "load_id")
     return spans.join(ids, "seq").select(F.col("load_id").cast("int"), "client_id",
                                          F.col("rows").cast("long"), "net")
 

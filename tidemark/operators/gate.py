@@ -96,7 +96,7 @@ def reconcile(staged: DataFrame, history: DataFrame, counts: DataFrame, loads: D
     prev = staged.select((F.col("seq") + 1).alias("seq"), "row_hash")
     kept = (staged.select("seq", "row_hash").join(prev, ["seq", "row_hash"], "left_semi")
             .groupBy("seq").agg(F.count(F.lit(1)).alias("unchanged_by_hash")))
-    closing = F.broadcast(loads.select(F.col("snapshot_date").alias("valid_to"), F.col("seq").alias("_close")))
+    closing = loads.select(F.col("snapshot_date").alias("valid_to"), F.col("seq").alias("_close"))
     versions = (history.where(F.col("operation") != DELETE).select("row_hash", "seq", "valid_to")
                 .join(closing, "valid_to", "left"))
     states = versions.select("row_hash", F.explode(F.sequence(
@@ -160,6 +160,6 @@ def table_constraints(current: DataFrame, history: DataFrame, audit: DataFrame,
 
 def assert_publishable(constraints: DataFrame) -> None:
     """Refuse to publish tables with any constraint violation."""
-    bad = constraints.where(F.col("violations") > 0).limit(1000).collect()
+    bad = constraints.where(F.col("violations") > 0).collect()
     if bad:
         raise RuntimeError("constraint violations: " + ", ".join(f"{r[0]}={r[1]}" for r in bad))

@@ -43,19 +43,23 @@ def ambiguous_key_report(delta: DataFrame, spec: FeedSpec = MOVEMENTS) -> DataFr
                     F.when(complete, F.lit("ambiguous")).otherwise(F.lit("null_key")).alias("reason")))
 
 
-def key_sensitivity(delta: DataFrame, candidates: list[tuple[str, list[str]]], first_load_id: int) -> DataFrame:
+def key_sensitivity(delta: DataFrame, candidates: list[tuple[str, list[str]]], loads: DataFrame,
+                    first_load_id: int) -> DataFrame:
     """For each candidate key: the 1:1 corrections it finds and the candidate
-    pairs it leaves ambiguous, per load after the first."""
+    pairs it leaves ambiguous, per load after the first; zeros where a load
+    changed no row with that key complete."""
     later = delta.where(F.col("load_id") != first_load_id)
+    each = loads.where(F.col("load_id") != first_load_id).select("load_id")
     parts = []
     for name, cols in candidates:
         counts = side_counts(later, cols, by=("load_id",), complete_only=True)
         m, n = F.col("vanished"), F.col("appeared")
-        parts.append(counts.groupBy("load_id").agg(
+        found = counts.groupBy("load_id").agg(
             F.count_if((m == 1) & (n == 1)).cast("long").alias("pairs"),
             F.coalesce(F.sum(F.when((m >= 1) & (n >= 1) & (m * n > 1), m * n)), F.lit(0)).cast("long")
-            .alias("ambiguous_pairs"),
-        ).select(F.col("load_id").cast("int"), F.lit(name).alias("key_name"), "pairs", "ambiguous_pairs"))
+            .alias("ambiguous_pairs"))
+        parts.append(each.join(found, "load_id", "left").na.fill(0, ["pairs", "ambiguous_pairs"])
+                     .select(F.col("load_id").cast("int"), F.lit(name).alias("key_name"), "pairs", "ambiguous_pairs"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -111,14 +111,13 @@ def declared_only(raw: DataFrame, landing: DataFrame, spec: FeedSpec = MOVEMENTS
     """Read each file with its declared schema: a required column the file
     does not declare is NULL, whatever the stored rows hold.
 
-    ``landing`` has one row per delivered file; it is broadcast, as its size is
-    the number of files, not rows."""
+    ``landing`` has one row per delivered file.  A file it doesn't list is read as stored."""
     declared = landing.select("file_name", F.col("declared_columns").alias("_declared"))
-    joined = raw.join(F.broadcast(declared), "file_name", "left")
+    joined = raw.join(declared, "file_name", "left")
     cols = []
     for c in raw.columns:
         if c in spec.required_columns:
-            cols.append(F.when(F.array_contains(F.col("_declared"), c), F.col(c)).alias(c))
+            cols.append(F.when(F.coalesce(F.array_contains(F.col("_declared"), c), F.lit(True)), F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
     return joined.select(*cols)

@@ -49,7 +49,7 @@ class Rule:
 
 def read_rules(rules: DataFrame) -> list[Rule]:
     """The rule table as Rule objects, in report order."""
-    rows = collect_control(rules, "quality_rule")
+    rows = collect_control(rules)
     out = [Rule(r["rule_name"], r["severity"], r["scope"], r["column_name"], r["check_kind"], r["rule_order"])
            for r in rows]
     return sorted(out, key=lambda r: (r.order, r.name))

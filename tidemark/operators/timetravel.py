@@ -42,7 +42,7 @@ def restored_rows(history: DataFrame, loads: DataFrame, spec: FeedSpec = MOVEMEN
     versions = history.where(F.col("operation").isin(INSERT, UPDATE))
     w = Window.partitionBy("row_hash").orderBy("seq")
     marked = versions.withColumn("_gone_on", F.lag("valid_to").over(w))
-    gone = F.broadcast(loads.select(F.col("snapshot_date").alias("_gone_on"), F.col("load_id").alias("gone_load_id")))
+    gone = loads.select(F.col("snapshot_date").alias("_gone_on"), F.col("load_id").alias("gone_load_id"))
     return (marked.where(F.col("_gone_on").isNotNull()).join(gone, "_gone_on", "left")
             .select(F.col("load_id").cast("int"), "operation", F.col("gone_load_id").cast("int"), *spec.data_columns))
 
@@ -65,7 +65,7 @@ def reverted_corrections(history: DataFrame, spec: FeedSpec = MOVEMENTS) -> Data
                     *spec.data_columns))
 
 
-def version_lineage(history: DataFrame, spec: FeedSpec = MOVEMENTS, max_rounds: int = 64) -> DataFrame:
+def version_lineage(history: DataFrame, spec: FeedSpec = MOVEMENTS) -> DataFrame:
     """For each current version, the length of its chain of corrections and
     the date the chain began.
 
@@ -79,13 +79,12 @@ def version_lineage(history: DataFrame, spec: FeedSpec = MOVEMENTS, max_rounds:
     preds = predecessors(history, spec).select(
         F.col("u.row_hash").alias("row_hash"), F.col("u.load_id").alias("load_id"),
         F.col("p.row_hash").alias("anc_hash"), F.col("p.load_id").alias("anc_load"))
-    nodes = (versions.select("row_hash", "load_id", "valid_from")
-             .join(preds, ["row_hash", "load_id"], "left")
-             .withColumn("dist", F.when(F.col("anc_hash").isNotNull(), F.lit(1)).otherwise(F.lit(0))))
-    # Each node: (row_hash, load_id) -> (anc_hash, anc_load, dist); a root points nowhere.
-    roots = nodes.select(F.col("row_hash").alias("anc_hash"), F.col("load_id").alias("anc_load"),
+    # Each corrected version: (row_hash, load_id) -> (anc_hash, anc_load, dist).  First versions
+    # point nowhere and stay out of the rounds, so that no join meets their missing link.
+    nodes = preds.withColumn("dist", F.lit(1))
+    roots = versions.select(F.col("row_hash").alias("anc_hash"), F.col("load_id").alias("anc_load"),
                          F.col("valid_from").alias("anc_from"))
-    for _ in range(max_rounds):
+    while True:
         step = nodes.alias("n").join(
             nodes.select(F.col("row_hash").alias("anc_hash"), F.col("load_id").alias("anc_load"),
                          F.col("anc_hash").alias("a2_hash"), F.col("anc_load").alias("a2_load"),
@@ -93,7 +92,7 @@ def version_lineage(history: DataFrame, spec: FeedSpec = MOVEMENTS, max_rounds:
             ["anc_hash", "anc_load"], "left")
         jump = F.col("a2_hash").isNotNull()
         nodes = step.select(
-            "row_hash", "load_id", "valid_from",
+            "row_hash", "load_id",
             F.when(jump, F.col("a2_hash")).otherwise(F.col("anc_hash")).alias("anc_hash"),
             F.when(jump, F.col("a2_load")).otherwise(F.col("anc_load")).alias("anc_load"),
             (F.col("dist") + F.when(jump, F.col("a2_dist")).otherwise(F.lit(0))).alias("dist"))
@@ -104,7 +103,7 @@ def version_lineage(history: DataFrame, spec: FeedSpec = MOVEMENTS, max_rounds:
         if moving.isEmpty():
             break
     current = versions.where(F.col("valid_to").isNull())
-    chain = nodes.join(roots, ["anc_hash", "anc_load"], "left")
+    chain = nodes.join(roots, ["anc_hash", "anc_load"])
     return (current.join(chain.select("row_hash", "load_id", "dist", "anc_from"), ["row_hash", "load_id"], "left")
             .select(*spec.data_columns, "valid_from",
                     (F.coalesce(F.col("dist"), F.lit(0)) + 1).cast("int").alias("versions"),

@@ -106,7 +106,7 @@ class Ledger:
         """Normalised rows of every successful load's snapshot: seq, the data
         columns, copy_no and row_hash."""
         def build():
-            loads = F.broadcast(self.loads().select("file_name", "seq"))
+            loads = self.loads().select("file_name", "seq")
             raw = self.feed.movements.join(loads, "file_name")
             raw = declared_only(raw, self.landing, self.spec)
             norm = normalize_rows(raw, self.aliases, self.spec, keep=("seq",))
@@ -118,7 +118,7 @@ class Ledger:
         partner: seq, load_id, snapshot_date, side, row_hash, data columns,
         partner_hash, paired."""
         def build():
-            loads = F.broadcast(self.loads().select("seq", "load_id", "snapshot_date"))
+            loads = self.loads().select("seq", "load_id", "snapshot_date")
             delta = presence_delta(self.staged(), last_seq=self.success_count, spec=self.spec)
             delta = delta.join(loads, "seq")
             pairs = correction_pairs(delta, self.spec)
@@ -161,7 +161,7 @@ class Ledger:
 
     def audit(self) -> DataFrame:
         """One row per load attempt, as the load job records it."""
-        counts = {r["load_id"]: r for r in collect_control(self.counts(), "load counts", 10_000_000)}
+        counts = {r["load_id"]: r for r in collect_control(self.counts())}
         rows = []
         for a in self.plan.attempts:
             c = counts.get(a.load_id) if a.status == SUCCESS else None
@@ -176,21 +176,24 @@ class Ledger:
         """For each successful load after the first, the state before it: the
         staged rows of the previous successful load, tagged with the later
         load's seq, load_id and snapshot_date."""
-        loads = F.broadcast(self.loads().select("seq", "load_id", "snapshot_date"))
+        loads = self.loads().select("seq", "load_id", "snapshot_date")
         prev = self.staged().where(F.col("seq") < self.success_count).withColumn("seq", F.col("seq") + 1)
         return prev.join(loads, "seq")
 
 
-_LEDGERS: dict[tuple[str, str], Ledger] = {}
+_LEDGERS: dict[tuple, Ledger] = {}
 _LEDGERS_LOCK = threading.Lock()
 
 
 def ledger_for(spark: SparkSession, folder: str, spec: FeedSpec = MOVEMENTS) -> Ledger:
-    """The ledger of the feed stored under ``folder``, built once per session."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    """The ledger of the feed stored under ``folder``, built once per session
+    for each state of its landing log, so files that land later are seen."""
+    feed = read_feed(spark, folder)
+    landed = feed.landing.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file_name", "landed_at", "removed_at"))).first()
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), *landed)
     with _LEDGERS_LOCK:
         if key not in _LEDGERS:
-            _LEDGERS[key] = Ledger(read_feed(spark, folder), spec)
+            _LEDGERS[key] = Ledger(feed, spec)
         return _LEDGERS[key]
 
 

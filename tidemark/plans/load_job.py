@@ -31,7 +31,7 @@ from tidemark.operators.normalize import declared_only, normalize_rows, stage_ro
 from tidemark.operators.quality import read_rules
 from tidemark.plans.runs import (FAILED, QUALITY_SCHEMA, RUNNING, SUCCESS, Attempt, collect_file_facts,
                                  plan_loads, quality_rows)
-from tidemark.sources.feed import Feed, alias_map, collect_control, landed_files
+from tidemark.sources.feed import Feed, alias_map, collect_control, landed_files, read_if_there
 from tidemark.spec import FeedSpec, MOVEMENTS
 
 AUDIT_EVENT_SCHEMA = T.StructType([
@@ -50,6 +50,7 @@ AUDIT_EVENT_SCHEMA = T.StructType([
     T.StructField("rows_unchanged", T.LongType(), True),
     T.StructField("failed_checks", T.ArrayType(T.StringType(), False), False),
     T.StructField("error_message", T.StringType(), True),
+    T.StructField("run_at", T.TimestampType(), True),
 ])
 
 RUNS_SCHEMA = T.StructType([T.StructField("run_at", T.TimestampType(), False)])
@@ -68,10 +69,8 @@ class Warehouse:
         self.spec = spec
 
     def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
-        except Exception:  # nothing published yet
-            return self.spark.createDataFrame([], schema)
+        published = read_if_there(self.spark, f"{self.root}/{name}", schema)
+        return self.spark.createDataFrame([], schema) if published is None else published
 
     # -- audit -------------------------------------------------------------
     def audit_events(self) -> DataFrame:
@@ -89,11 +88,10 @@ class Warehouse:
             f"{self.root}/audit")
 
     def successes(self) -> list:
-        return collect_control(self.audit().where(F.col("status") == SUCCESS).orderBy("load_id"),
-                               "successful loads", 10_000_000)
+        return collect_control(self.audit().where(F.col("status") == SUCCESS).orderBy("load_id"))
 
     def finished_runs(self) -> set:
-        return {r["run_at"] for r in collect_control(self._read("runs", RUNS_SCHEMA), "finished runs", 10_000_000)}
+        return {r["run_at"] for r in collect_control(self._read("runs", RUNS_SCHEMA))}
 
     def mark_run(self, t: dt.datetime) -> None:
         self.spark.createDataFrame([(t,)], RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/runs")
@@ -123,7 +121,9 @@ class Warehouse:
         return history_from_changes(self.changes(), self.spec)
 
     def quality(self) -> DataFrame:
-        return self._read("quality", QUALITY_SCHEMA)
+        """Quality results of finished attempts."""
+        finished = self.audit().where(F.col("status") != RUNNING).select("load_id")
+        return self._read("quality", QUALITY_SCHEMA).join(finished, "load_id", "left_semi")
 
 
 def _current_schema(spec: FeedSpec) -> T.StructType:
@@ -172,10 +172,13 @@ class LoadJob:
 
     def run(self, t: dt.datetime) -> list[Attempt]:
         """One run at time ``t``: attempt the pending files in order and stop at
-        the first failure."""
+        the first failure.  A run that has failed an attempt already is over."""
+        failed = self.wh.audit_events().where((F.col("status") == FAILED) & (F.col("run_at") == F.lit(t)))
+        if not failed.isEmpty():
+            return []
         successes = self.wh.successes()
         loaded = {r["file_checksum"] for r in successes}
-        last = successes[-1]["snapshot_date"] if successes else None
+        last = max((r["snapshot_date"] for r in successes if r["snapshot_date"]), default=None)
         events = self.wh.audit_events().agg(F.max("load_id")).first()[0]
         next_id = (events or 0) + 1
         plan = plan_loads(self.files, self.rules, self.spec, loaded=loaded, last_success=last,
@@ -186,13 +189,14 @@ class LoadJob:
                 break
         return list(plan.attempts)
 
-    def _event(self, a: Attempt, no: int, status: str, started: dt.datetime, counts=None) -> tuple:
+    def _event(self, a: Attempt, no: int, status: str, started: dt.datetime, counts=None,
+               error: str | None = None) -> tuple:
         c = counts or {}
         finished = None if status == RUNNING else self.clock()
         checks = list(a.failed_checks) if status == FAILED else []
         return (a.load_id, no, a.file.snapshot_date, a.file.file_name, a.file.fingerprint, started, finished,
                 status, c.get("read"), c.get("inserted"), c.get("updated"), c.get("deleted"), c.get("unchanged"),
-                checks, a.error_message if status == FAILED else None)
+                checks, (error or a.error_message) if status == FAILED else None, a.run_at)
 
     def _attempt(self, a: Attempt) -> None:
         started = self.clock()
@@ -205,11 +209,16 @@ class LoadJob:
         if a.status != SUCCESS:
             self.wh.write_event(self._event(a, 2, FAILED, started))
             return
-        counts = self._apply(a)
-        self.stop_at(a.load_id, "applied")
-        if not counts["balanced"]:
-            self.wh.write_event(self._event(a, 2, FAILED, started, None))
-            raise RuntimeError(f"load {a.load_id} does not reconcile: {counts}")
+        try:
+            counts = self._apply(a)
+            self.stop_at(a.load_id, "applied")
+            if not counts["balanced"]:
+                raise RuntimeError(f"load {a.load_id} does not reconcile: {counts}")
+        except Interrupted:
+            raise
+        except Exception as e:
+            self.wh.write_event(self._event(a, 2, FAILED, started, error=f"{type(e).__name__}: {e}"[:2000]))
+            raise
         self.wh.write_event(self._event(a, 2, SUCCESS, started, counts))
 
     def _apply(self, a: Attempt) -> dict:
@@ -262,8 +271,7 @@ def audit_report(warehouse: Warehouse) -> DataFrame:
 def renumbered_finished(warehouse: Warehouse) -> DataFrame:
     """Finished attempts (RUNNING ones dropped), numbered 1, 2, ... in
     load_id order: what an uninterrupted job would have recorded."""
-    rows = collect_control(audit_report(warehouse).where(F.col("status") != RUNNING).orderBy("load_id"),
-                           "audit", 10_000_000)
+    rows = collect_control(audit_report(warehouse).where(F.col("status") != RUNNING).orderBy("load_id"))
     out = [(i + 1, *tuple(r)[1:]) for i, r in enumerate(rows)]
     schema = audit_report(warehouse).schema
     return warehouse.spark.createDataFrame(out, schema)
@@ -272,8 +280,7 @@ def renumbered_finished(warehouse: Warehouse) -> DataFrame:
 def load_id_renumbering(warehouse: Warehouse) -> DataFrame:
     """(load_id, new_load_id): finished attempts numbered 1, 2, ... in order,
     skipping the ids that attempts cut off while RUNNING used up."""
-    rows = collect_control(warehouse.audit().where(F.col("status") != RUNNING).select("load_id").orderBy("load_id"),
-                           "audit", 10_000_000)
+    rows = collect_control(warehouse.audit().where(F.col("status") != RUNNING).select("load_id").orderBy("load_id"))
     pairs = [(r["load_id"], i + 1) for i, r in enumerate(rows)]
     schema = T.StructType([T.StructField("load_id", T.IntegerType()), T.StructField("new_load_id", T.IntegerType())])
     return warehouse.spark.createDataFrame(pairs, schema)
@@ -281,7 +288,7 @@ def load_id_renumbering(warehouse: Warehouse) -> DataFrame:
 
 def renumbered_history(warehouse: Warehouse) -> DataFrame:
     """History with load ids renumbered as in ``renumbered_finished``."""
-    ids = F.broadcast(load_id_renumbering(warehouse))
+    ids = load_id_renumbering(warehouse)
     hist = warehouse.history()
     cols = [F.col("new_load_id").alias("load_id") if c == "load_id" else F.col(c) for c in hist.columns]
     return hist.join(ids, "load_id").select(*cols)

@@ -27,9 +27,6 @@ SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 RUNNING = "RUNNING"
 
-# Number of delivered files a plan may hold; each is one row on the driver.
-MAX_FILES = 1_000_000
-
 
 @dataclass(frozen=True)
 class FileFact:
@@ -100,7 +97,7 @@ def collect_file_facts(landing: DataFrame, facts: DataFrame, rules: list[Rule])
     """Join the landing log to the per-file facts and bring both to the driver;
     a landed file without rows gets an empty fingerprint and no date."""
     joined = landing.join(facts, "file_name", "left")
-    rows = collect_control(joined, "landing_file", MAX_FILES)
+    rows = collect_control(joined)
     out = []
     for r in rows:
         rows_n = r["rows"] or 0
@@ -131,7 +128,7 @@ def pending_at(files: list[FileFact], t: dt.datetime, loaded: set[str]) -> list[
     return sorted(first_of.values(), key=_attempt_order)
 
 
-def evaluate(f: FileFact, rules: list[Rule], last_success: dt.date | None, any_success: bool,
+def evaluate(f: FileFact, rules: list[Rule], last_success: dt.date | None,
              spec: FeedSpec = MOVEMENTS) -> tuple[str, tuple[str, ...], tuple[RuleResult, ...], bool]:
     """The quality gate for one attempt: status, failed ERROR checks (sorted),
     rule results, and whether validation was reached."""
@@ -144,7 +141,7 @@ def evaluate(f: FileFact, rules: list[Rule], last_success: dt.date | None, any_s
             if r.kind == NOT_EMPTY:
                 failed = int(f.rows == 0)
             elif r.kind == AFTER_LAST_LOAD:
-                ok = (not any_success) or (f.snapshot_date is not None and f.snapshot_date > last_success)
+                ok = last_success is None or (f.snapshot_date is not None and f.snapshot_date > last_success)
                 failed = int(not ok)
             else:
                 raise ValueError(f"unknown file check {r.kind!r} in rule {r.name!r}")
@@ -161,10 +158,9 @@ def plan_loads(files: list[FileFact], rules: list[Rule], spec: FeedSpec = MOVEME
                first_load_id: int = 1, run_times: list[dt.datetime] | None = None) -> LoadPlan:
     """Replay the load job over the landing log: one run per landing time.
 
-    ``loaded``, ``last_success`` and ``first_load_id`` describe what earlier
+    ``loaded``, ``last_success`` (the latest snapshot date loaded so far) and ``first_load_id`` describe what earlier
     runs already did, so the same function plans a resumed job."""
     loaded = set(loaded or ())
-    any_success = last_success is not None
     times = sorted(set(run_times if run_times is not None else [f.landed_at for f in files]))
     runs: list[Run] = []
     attempts: list[Attempt] = []
@@ -173,14 +169,13 @@ def plan_loads(files: list[FileFact], rules: list[Rule], spec: FeedSpec = MOVEME
         pending = pending_at(files, t, loaded)
         runs.append(Run(t, tuple(pending)))
         for f in pending:
-            status, checks, results, reached = evaluate(f, rules, last_success, any_success, spec)
+            status, checks, results, reached = evaluate(f, rules, last_success, spec)
             attempts.append(Attempt(load_id, t, f, status, checks, results, reached))
             load_id += 1
             if status != SUCCESS:
                 break
             loaded.add(f.fingerprint)
-            last_success = f.snapshot_date
-            any_success = True
+            last_success = max(filter(None, (last_success, f.snapshot_date)), default=None)
     return LoadPlan(tuple(runs), tuple(attempts))
 
 

@@ -135,9 +135,9 @@ def ambiguous_key_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     L = _ledger(spark, folder)
-    rows = collect_control(L.feed.keys.select("key_name", "key_columns"), "key_candidate")
+    rows = collect_control(L.feed.keys.select("key_name", "key_columns"))
     candidates = [(r["key_name"], list(r["key_columns"])) for r in rows]
-    return K.key_sensitivity(L.delta(), candidates, _first_load_id(L))
+    return K.key_sensitivity(L.delta(), candidates, L.loads(), _first_load_id(L))
 
 
 def repeated_key_fate(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MOVEMENTS_TABLE = "snapshot_movement"
 LANDING_TABLE = "landing_file"
@@ -18,9 +20,6 @@ RULES_TABLE = "quality_rule"
 ALIASES_TABLE = "type_alias"
 KEYS_TABLE = "key_candidate"
 
-# Control tables are configuration; a few thousand rows is already absurd.
-CONTROL_TABLE_LIMIT = 10_000
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -42,33 +41,39 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_if_there(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The Parquet table at a path, or None if there is no such path.  Any other
+    failure is raised: a store that can't be read just now isn't an empty one."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_feed(spark: SparkSession, folder: str) -> Feed:
     """Open the feed tables stored as Parquet under ``folder``."""
-    keys = None
-    try:
-        keys = _table(spark, folder, KEYS_TABLE)
-    except Exception:  # the candidate-key table is optional
-        keys = None
     return Feed(
         movements=_table(spark, folder, MOVEMENTS_TABLE),
         landing=_table(spark, folder, LANDING_TABLE),
         rules=_table(spark, folder, RULES_TABLE),
         aliases=_table(spark, folder, ALIASES_TABLE),
-        keys=keys,
+        # The candidate keys are optional.
+        keys=read_if_there(spark, f"{folder.rstrip('/')}/{KEYS_TABLE}.parquet"),
     )
 
 
-def collect_control(df: DataFrame, what: str, limit: int = CONTROL_TABLE_LIMIT) -> list[Row]:
-    """Collect a small control table, refusing one that is not small."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it is not a control table")
-    return rows
+def collect_control(df: DataFrame) -> list[Row]:
+    """The rows of a table that holds one row per rule, alias, delivered file or
+    load, never per movement: job control runs on the driver."""
+    return df.collect()
 
 
 def alias_map(aliases: DataFrame) -> dict[str, str]:
     """Direction spellings (cleaned, lower case) to their canonical code."""
-    rows = collect_control(aliases.select("alias", "canonical"), "type_alias")
+    rows = collect_control(aliases.select("alias", "canonical"))
     return {r["alias"]: r["canonical"] for r in rows}
 
 

@@ -21,7 +21,7 @@ from tidemark.operators.files import EMPTY_FINGERPRINT, file_facts
 from tidemark.operators.gate import missing_columns
 from tidemark.operators.quality import read_rules
 from tidemark.plans.load_job import LoadJob, Warehouse
-from tidemark.sources.feed import Feed, alias_map, collect_control, landed_files
+from tidemark.sources.feed import Feed, alias_map, collect_control, landed_files, read_if_there
 
 ARRIVAL_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType(), False),
@@ -42,8 +42,6 @@ MONITOR_SCHEMA = T.StructType([
 ])
 
 # Arrivals handled per micro-batch, and files monitored: each is one landed file.
-MAX_ARRIVALS_PER_BATCH = 100_000
-MAX_FILES = 10_000_000
 
 
 def arrivals(spark: SparkSession, path: str) -> DataFrame:
@@ -57,7 +55,7 @@ def load_on_arrival(feed: Feed, warehouse: Warehouse, arrivals_path: str, checkp
     job = LoadJob(feed, warehouse)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = collect_control(batch.select("landed_at"), "arrivals", MAX_ARRIVALS_PER_BATCH)
+        rows = collect_control(batch.select("landed_at"))
         done = warehouse.finished_runs()
         for t in sorted({r["landed_at"] for r in rows}):
             if t not in done:
@@ -78,16 +76,13 @@ def monitor_arrivals(feed: Feed, arrivals_path: str, output: str, checkpoint: st
     rules = read_rules(feed.rules)
 
     def previous() -> DataFrame:
-        try:
-            return spark.read.schema(MONITOR_SCHEMA).parquet(output)
-        except Exception:  # nothing written yet
-            return spark.createDataFrame([], MONITOR_SCHEMA)
+        written = read_if_there(spark, output, MONITOR_SCHEMA)
+        return spark.createDataFrame([], MONITOR_SCHEMA) if written is None else written
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = collect_control(batch.select("file_name", "landed_at", missing_columns().alias("missing")),
-                                  "arrivals", MAX_ARRIVALS_PER_BATCH)
+        arrived = collect_control(batch.select("file_name", "landed_at", missing_columns().alias("missing")))
         seen = previous()
-        known = {r["file_name"] for r in collect_control(seen.select("file_name"), "monitored files", MAX_FILES)}
+        known = {r["file_name"] for r in collect_control(seen.select("file_name"))}
         arrived = [r for r in sorted(arrived, key=lambda r: (r["landed_at"], r["file_name"]))
                    if r["file_name"] not in known]
         if not arrived:
@@ -96,12 +91,11 @@ def monitor_arrivals(feed: Feed, arrivals_path: str, output: str, checkpoint: st
         rows_of = feed.movements.where(F.col("file_name").isin(names))
         landing = landed_files(feed).where(F.col("file_name").isin(names))
         facts = {r["file_name"]: r for r in collect_control(
-            file_facts(rows_of, landing, aliases, rules).select("file_name", "rows", "fingerprint", "snapshot_date"),
-            "arrived files", MAX_ARRIVALS_PER_BATCH)}
+            file_facts(rows_of, landing, aliases, rules).select("file_name", "rows", "fingerprint", "snapshot_date"))}
         firsts = (seen.groupBy("fingerprint").agg(F.min(F.struct("landed_at", "file_name")).alias("m"))
                   .select("fingerprint", "m.landed_at", "m.file_name"))
         first_of = {r["fingerprint"]: (r["landed_at"], r["file_name"])
-                    for r in collect_control(firsts, "monitored contents", MAX_FILES)}
+                    for r in collect_control(firsts)}
         top = seen.agg(F.max("snapshot_date"), F.count(F.lit(1))).first()
         best, any_before = top[0], top[1] > 0
         out = []
