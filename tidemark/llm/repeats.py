@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -167,6 +168,11 @@ def _packed(names: dict, **columns: np.ndarray) -> pa.Table:
                     | {k: pa.array([np.ascontiguousarray(v).tobytes()], pa.binary()) for k, v in columns.items()})
 
 
+def _squeezed(rows: np.ndarray) -> np.ndarray:
+    """The bytes compressed: surroundings are most of what is shuffled besides the texts."""
+    return np.frombuffer(zstandard.compress(np.ascontiguousarray(rows).tobytes()), np.uint8)
+
+
 def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
@@ -237,13 +243,13 @@ def without_repeats(docs: DataFrame, finish: Callable, schema: StructType | str,
         order = np.lexsort([own, keys])
         once = order[np.concatenate([[True], keys[order][1:] != keys[order][:-1]])] if len(order) else order
         name = table.column(block)[0].as_py()
-        rows = [_packed({"bucket": b, "from_block": name}, around=around[once[i]], documents=own[once[i]])
+        rows = [_packed({"bucket": b, "from_block": name}, around=_squeezed(around[once[i]]), documents=own[once[i]])
                 for b, i in _by_bucket(hashes[once], buckets)]
-        return pa.concat_tables(rows or [_packed({"bucket": 0, "from_block": name}, around=around, documents=own)])
+        return pa.concat_tables(rows or [_packed({"bucket": 0, "from_block": name}, around=_squeezed(around), documents=own)])
 
     def compare(table: pa.Table) -> pa.Table:
         """Tells each block which strings over its anchors earlier documents have."""
-        around = _joined(table.column("around"), np.uint8).reshape(-1, AROUND)
+        around = np.frombuffer(b"".join(map(zstandard.decompress, table.column("around").to_pylist())), np.uint8).reshape(-1, AROUND)
         seen = seen_before(around, _joined(table.column("documents"), np.int64))
         keys, rows, end = _keys(around), [], 0
         for name, held in zip(table.column("from_block").to_pylist(), table.column("documents").to_pylist(), strict=True):
