@@ -9,7 +9,7 @@ from tidemark import queries as Q
 from tidemark.report_sql import REPORT_SQL
 
 JOB_TABLES = {"normalised": Q.normalize_snapshot, "attempts": Q.load_runs, "current": Q.load_current,
-              "history": Q.load_history, "quality": Q.load_quality_results}
+              "history": Q.load_history, "quality": Q.load_quality_results, "diff": Q.snapshot_diff}
 
 
 @pytest.fixture(scope="module")

@@ -346,6 +346,41 @@ def client_positions(delta: DataFrame, loads: DataFrame, spec: FeedSpec = MOVEME
                                          F.col("rows").cast("long"), "net")
 
 
+def month_net_bridge(delta: DataFrame, loads: DataFrame, spec: FeedSpec = MOVEMENTS) -> DataFrame:
+    """How each load moved the net flow of every month and product: through new,
+    corrected and deleted rows.
+
+    The net before and after a load are running sums of the changes, held until the group's next change."""
+    new, paired = F.col("side") == APPEARED, F.col("paired")
+    sign = F.when(new, F.lit(1)).otherwise(F.lit(-1))
+    change = sign * net_flow(spec)
+    moved = ["inserted", "corrected", "deleted"]
+    group = [F.trunc(spec.date_column, "month").alias("month"), F.col("product")]
+    per = delta.groupBy(*group, "seq").agg(
+        F.sum(sign).alias("_rows"),
+        F.sum(F.when(F.col(spec.amount_column).isNull(), sign).otherwise(F.lit(0))).alias("_missing"),
+        money_sum_or_zero(F.when(new & ~paired, change)).alias("inserted"),
+        money_sum_or_zero(F.when(paired, change)).alias("corrected"),
+        money_sum_or_zero(F.when(~new & ~paired, change)).alias("deleted"))
+    w = Window.partitionBy("month", "product").orderBy("seq")
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.col("inserted") + F.col("corrected") + F.col("deleted")
+    last_seq = loads.agg(F.max("seq")).first()[0] or 0
+    held = per.select(
+        "month", "product", "seq", *moved, F.sum("_rows").over(run).alias("_rows"),
+        F.sum("_missing").over(run).alias("missing_amounts"), F.sum(total).over(run).alias("net_after"),
+        F.coalesce(F.lead("seq").over(w) - 1, F.lit(last_seq)).alias("_until"))
+    # A group without rows left is reported once, for the load that emptied it.
+    until = F.when(F.col("_rows") > 0, F.col("_until")).otherwise(F.col("seq"))
+    each = held.withColumn("_at", F.explode(F.sequence("seq", until)))
+    each = each.select("month", "product", "net_after", "missing_amounts", F.col("_at").alias("seq"), *[
+        F.when(F.col("_at") == F.col("seq"), F.col(c)).otherwise(F.lit(0)).cast(MONEY_TOTAL).alias(c) for c in moved])
+    return each.join(loads.select("seq", "load_id", "snapshot_date"), "seq").select(
+        F.col("load_id").cast("int"), "snapshot_date", "month", "product",
+        (F.col("net_after") - total).cast(MONEY_TOTAL).alias("net_before"), *moved,
+        F.col("net_after").cast(MONEY_TOTAL), F.col("missing_amounts").cast("long"))
+
+
 # -- trends over loads ---------------------------------------------------------
 
 def load_trends(quality: DataFrame, counts: DataFrame, rules) -> DataFrame:

@@ -65,25 +65,20 @@ def reverted_corrections(history: DataFrame, spec: FeedSpec = MOVEMENTS) -> Data
                     *spec.data_columns))
 
 
-def version_lineage(history: DataFrame, spec: FeedSpec = MOVEMENTS) -> DataFrame:
-    """For each current version, the length of its chain of corrections and
-    the date the chain began.
+def correction_chains(history: DataFrame, spec: FeedSpec = MOVEMENTS) -> DataFrame:
+    """For each corrected version, the first version of its chain of
+    corrections (``anc_hash``, ``anc_load``) and the distance to it.
 
     Chains are followed by pointer jumping: every version keeps a link to an
     ancestor and the distance to it, and each round replaces the link by the
     ancestor's own link.  The number of rounds is the logarithm of the longest
     chain, and each round is one join on the version identity."""
     shared_folder(history.sparkSession)  # checkpoints below need the shared folder
-    versions = history.where(F.col("operation") != DELETE).select(
-        "row_hash", "load_id", "valid_from", "valid_to", "previous_row_hash", "operation", *spec.data_columns)
     preds = predecessors(history, spec).select(
         F.col("u.row_hash").alias("row_hash"), F.col("u.load_id").alias("load_id"),
         F.col("p.row_hash").alias("anc_hash"), F.col("p.load_id").alias("anc_load"))
-    # Each corrected version: (row_hash, load_id) -> (anc_hash, anc_load, dist).  First versions
-    # point nowhere and stay out of the rounds, so that no join meets their missing link.
+    # First versions point nowhere and stay out of the rounds, so that no join meets their missing link.
     nodes = preds.withColumn("dist", F.lit(1))
-    roots = versions.select(F.col("row_hash").alias("anc_hash"), F.col("load_id").alias("anc_load"),
-                         F.col("valid_from").alias("anc_from"))
     while True:
         step = nodes.alias("n").join(
             nodes.select(F.col("row_hash").alias("anc_hash"), F.col("load_id").alias("anc_load"),
@@ -101,9 +96,18 @@ def version_lineage(history: DataFrame, spec: FeedSpec = MOVEMENTS) -> DataFrame
             nodes.select(F.col("row_hash").alias("anc_hash"), F.col("load_id").alias("anc_load"),
                          F.col("anc_hash").alias("nxt")), ["anc_hash", "anc_load"]).where(F.col("nxt").isNotNull())
         if moving.isEmpty():
-            break
+            return nodes
+
+
+def version_lineage(history: DataFrame, spec: FeedSpec = MOVEMENTS) -> DataFrame:
+    """For each current version, the length of its chain of corrections and
+    the date the chain began."""
+    versions = history.where(F.col("operation") != DELETE).select(
+        "row_hash", "load_id", "valid_from", "valid_to", *spec.data_columns)
+    roots = versions.select(F.col("row_hash").alias("anc_hash"), F.col("load_id").alias("anc_load"),
+                            F.col("valid_from").alias("anc_from"))
     current = versions.where(F.col("valid_to").isNull())
-    chain = nodes.join(roots, ["anc_hash", "anc_load"])
+    chain = correction_chains(history, spec).join(roots, ["anc_hash", "anc_load"])
     return (current.join(chain.select("row_hash", "load_id", "dist", "anc_from"), ["row_hash", "load_id"], "left")
             .select(*spec.data_columns, "valid_from",
                     (F.coalesce(F.col("dist"), F.lit(0)) + 1).cast("int").alias("versions"),

@@ -66,7 +66,8 @@ def materialize(df: DataFrame, path: str, partition_by: str | None = None) -> Da
 class Ledger:
     """All load-job tables of one feed, built lazily and materialised once."""
 
-    def __init__(self, feed: Feed, spec: FeedSpec = MOVEMENTS):
+    def __init__(self, feed: Feed, spec: FeedSpec = MOVEMENTS, planner=plan_loads):
+        """``planner`` decides from the files' facts which ones are loaded, and in which order."""
         self.feed = feed
         self.spec = spec
         self.spark: SparkSession = feed.spark
@@ -77,7 +78,7 @@ class Ledger:
         self.facts = materialize(file_facts(feed.movements, self.landing, self.aliases, self.rules, spec),
                                  f"{self._folder}/file_facts")
         self.files = collect_file_facts(self.landing, self.facts, self.rules)
-        self.plan: LoadPlan = plan_loads(self.files, self.rules, spec)
+        self.plan: LoadPlan = planner(self.files, self.rules, spec)
         self._cache: dict[str, DataFrame] = {}
         self._lock = threading.RLock()
 

@@ -179,6 +179,19 @@ def plan_loads(files: list[FileFact], rules: list[Rule], spec: FeedSpec = MOVEME
     return LoadPlan(tuple(runs), tuple(attempts))
 
 
+def plan_restatement(files: list[FileFact], rules: list[Rule], spec: FeedSpec = MOVEMENTS) -> LoadPlan:
+    """One load per snapshot date, in date order: of the deliveries that the
+    gate accepts on their own content, the one that landed last.  Files taken
+    out of the landing folder since then count too."""
+    latest: dict[dt.date, FileFact] = {}
+    for f in sorted(files, key=lambda f: (f.landed_at, f.file_name)):
+        if f.snapshot_date is not None and evaluate(f, rules, None, spec)[0] == SUCCESS:
+            latest[f.snapshot_date] = f
+    kept = [latest[day] for day in sorted(latest)]
+    return LoadPlan((), tuple(Attempt(i, f.landed_at, f, *evaluate(f, rules, None, spec))
+                              for i, f in enumerate(kept, start=1)))
+
+
 QUALITY_SCHEMA = T.StructType([
     T.StructField("load_id", T.IntegerType(), False),
     T.StructField("rule_name", T.StringType(), False),

@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from tidemark.operators import analytics as A
 from tidemark.operators import gate as G
 from tidemark.operators import keys as K
+from tidemark.operators import matching as M
 from tidemark.operators import profile as P
 from tidemark.operators import timetravel as TT
 from tidemark.operators.changes import open_versions
+from tidemark.operators.issues import quality_issue_backlog as issue_backlog
 from tidemark.operators.normalize import normalize_rows, stage_rows
 from tidemark.operators.quality import read_rules
 from tidemark.plans.ledger import Ledger, ledger_for
-from tidemark.plans.runs import PENDING_SCHEMA, pending_rows
+from tidemark.plans.runs import PENDING_SCHEMA, pending_rows, plan_restatement
 from tidemark.sources.feed import alias_map, collect_control, read_feed
 from tidemark.spec import MOVEMENTS
 
@@ -146,6 +148,14 @@ def repeated_key_fate(spark: SparkSession, folder: str) -> DataFrame:
     return K.repeated_key_fate(fate, L.delta())
 
 
+def rekeyed_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    return M.rekeyed_corrections(_ledger(spark, folder).delta())
+
+
+def similarity_tie_break(spark: SparkSession, folder: str) -> DataFrame:
+    return M.similar_corrections(_ledger(spark, folder).delta())
+
+
 # -- time travel -----------------------------------------------------------------
 
 def state_as_of(spark: SparkSession, folder: str, day: dt.date = STATE_DAY) -> DataFrame:
@@ -241,6 +251,16 @@ def client_positions(spark: SparkSession, folder: str) -> DataFrame:
     return A.client_positions(L.delta(), L.loads())
 
 
+def month_net_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    L = _ledger(spark, folder)
+    return A.month_net_bridge(L.delta(), L.loads())
+
+
+def quality_issue_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    L = _ledger(spark, folder)
+    return issue_backlog(L.history_table(), L.rules)
+
+
 # -- analytics over the current state ----------------------------------------------------
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:
@@ -419,12 +439,21 @@ def load_restart(spark: SparkSession, folder: str) -> DataFrame:
     return renumbered_finished(wh)
 
 
-def full_reload(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild every table from scratch in one batch, publish it beside any
-    earlier version, switch readers, and return the rebuilt history."""
+def _publish_history(spark: SparkSession, ledger: Ledger, name: str) -> DataFrame:
     from tidemark.plans.reload import publish_rebuild, read_published
     from tidemark.session import new_work_folder
-    ledger = Ledger(read_feed(spark, folder))
-    root = new_work_folder(spark, "reload")
+    root = new_work_folder(spark, name)
     publish_rebuild(ledger, root)
     return read_published(spark, root, "history")
+
+
+def full_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild every table from scratch in one batch, publish it beside any
+    earlier version, switch readers, and return the rebuilt history."""
+    return _publish_history(spark, Ledger(read_feed(spark, folder)), "reload")
+
+
+def history_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild every table from the last acceptable delivery of each snapshot
+    date, publish them like a full reload, and return the history."""
+    return _publish_history(spark, Ledger(read_feed(spark, folder), planner=plan_restatement), "restatement")

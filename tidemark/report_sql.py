@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for reports, stated independently of the Spark
 code. It reads the job's own tables: ``normalised`` (rows of every file),
-``attempts`` (the load audit), ``current``, ``history`` and ``quality``, and the
+``attempts`` (the load audit), ``current``, ``history``, ``quality`` and ``diff``, and the
 feed's tables under their names. The tests run both and compare."""
 
 _NET = "CAST(sum(CASE WHEN type = 'entrada' THEN amount ELSE -amount END) AS DECIMAL(38,2))"
@@ -101,4 +101,48 @@ REPORT_SQL = {
               WHEN 'commercial_name' THEN commercial_name WHEN 'amount' THEN CAST(amount AS VARCHAR) END) IS NULL
             WHEN 'not_negative' THEN amount < 0 WHEN 'not_zero' THEN amount = 0 END) AS bad
           FROM normalised, quality_rule WHERE scope = 'row' GROUP BY ALL)""",
+    "month_net_bridge": f"""WITH {_LOADS}, {_PAIRS}, net AS (SELECT row_hash, date_trunc('month', date)::DATE AS month, product, amount,
+          coalesce(CASE WHEN type = 'entrada' THEN amount ELSE -amount END, 0) AS net, file_name FROM normalised),
+        parts AS (
+          SELECT load_id, month, product, 'before' AS part, net, 0 AS missing FROM loads l JOIN net s ON s.file_name = l.before_file
+          UNION ALL SELECT load_id, month, product, 'after', net, (amount IS NULL)::INT FROM loads JOIN net USING (file_name)
+          UNION ALL SELECT load_id, date_trunc('month', date)::DATE, product, operation,
+            coalesce(CASE WHEN type = 'entrada' THEN amount ELSE -amount END, 0), 0 FROM history
+          UNION ALL SELECT load_id, date_trunc('month', date)::DATE, product, 'UPDATE',
+            coalesce(CASE WHEN type = 'entrada' THEN -old_amount ELSE old_amount END, 0), 0 FROM pairs)
+        SELECT load_id, snapshot_date, month, product, coalesce(sum(net) FILTER (part = 'before'), 0)::DECIMAL(38,2),
+          coalesce(sum(net) FILTER (part = 'INSERT'), 0)::DECIMAL(38,2), coalesce(sum(net) FILTER (part = 'UPDATE'), 0)::DECIMAL(38,2),
+          coalesce(-sum(net) FILTER (part = 'DELETE'), 0)::DECIMAL(38,2), coalesce(sum(net) FILTER (part = 'after'), 0)::DECIMAL(38,2),
+          sum(missing) FROM parts JOIN loads USING (load_id) GROUP BY ALL""",
+    "rekeyed_corrections": """WITH matches AS (SELECT v.*, v.row_hash AS old_hash, a.row_hash AS new_hash, a.date AS new_date,
+            a.product AS new_product, a.type AS new_type, a.fund AS new_fund,
+            count(*) OVER (PARTITION BY v.load_id, v.row_hash) AS of_old, count(*) OVER (PARTITION BY v.load_id, a.row_hash) AS of_new
+          FROM diff v JOIN diff a ON a.load_id = v.load_id AND a.client_id IS NOT DISTINCT FROM v.client_id
+            AND a.amount IS NOT DISTINCT FROM v.amount AND a.description IS NOT DISTINCT FROM v.description
+            AND a.commercial_name IS NOT DISTINCT FROM v.commercial_name
+            AND (a.date IS DISTINCT FROM v.date)::INT + (a.product IS DISTINCT FROM v.product)::INT
+              + (a.type IS DISTINCT FROM v.type)::INT + (a.fund IS DISTINCT FROM v.fund)::INT = 1
+          WHERE v.side = 'vanished' AND a.side = 'appeared' AND NOT v.paired AND NOT a.paired),
+        named AS (SELECT *, CASE WHEN date IS DISTINCT FROM new_date THEN 'date' WHEN product IS DISTINCT FROM new_product THEN 'product'
+            WHEN type IS DISTINCT FROM new_type THEN 'type' ELSE 'fund' END AS c FROM matches WHERE of_old = 1 AND of_new = 1)
+        SELECT load_id, c, CASE c WHEN 'date' THEN date::VARCHAR WHEN 'product' THEN product WHEN 'type' THEN type ELSE fund END,
+          CASE c WHEN 'date' THEN new_date::VARCHAR WHEN 'product' THEN new_product WHEN 'type' THEN new_type ELSE new_fund END,
+          client_id, date, product, type, fund, amount, description, commercial_name FROM named""",
+    "quality_issue_backlog": """WITH RECURSIVE versions AS (SELECT h.*, rule_name,
+            coalesce(CASE check_kind WHEN 'not_null' THEN v IS NULL WHEN 'not_negative' THEN v::DOUBLE < 0 ELSE v::DOUBLE = 0 END, false) AS fails
+          FROM (SELECT *, unnest(['client_id', 'date', 'product', 'type', 'fund', 'amount', 'description', 'commercial_name']) AS column_name,
+              unnest([client_id, date::VARCHAR, product, type, fund, amount::VARCHAR, description, commercial_name]) AS v
+            FROM history WHERE operation <> 'DELETE') h JOIN quality_rule USING (column_name)
+          WHERE severity = 'WARNING' AND scope = 'row'),
+        links AS (SELECT n.*, p.load_id AS before_load, p.fails AS before_fails FROM versions n LEFT JOIN versions p
+          ON n.operation = 'UPDATE' AND p.rule_name = n.rule_name AND p.row_hash = n.previous_row_hash AND p.valid_to = n.valid_from),
+        walk AS (SELECT rule_name, load_id AS opened, valid_from AS opened_on, row_hash, load_id, valid_from, valid_to, fails
+            FROM links WHERE fails AND NOT coalesce(before_fails, false)
+          UNION ALL SELECT w.rule_name, opened, opened_on, n.row_hash, n.load_id, n.valid_from, n.valid_to, n.fails
+            FROM walk w JOIN links n ON n.rule_name = w.rule_name AND n.previous_row_hash = w.row_hash AND n.before_load = w.load_id
+            WHERE w.fails),
+        ends AS (SELECT * FROM walk w WHERE NOT fails OR NOT EXISTS (SELECT 1 FROM links n WHERE n.rule_name = w.rule_name
+          AND n.previous_row_hash = w.row_hash AND n.before_load = w.load_id))
+        SELECT opened, rule_name, count(*), count(*) FILTER (NOT fails), count(*) FILTER (fails AND valid_to IS NOT NULL),
+          count(*) FILTER (fails AND valid_to IS NULL), avg(valid_from - opened_on) FILTER (NOT fails) FROM ends GROUP BY opened, rule_name""",
 }
