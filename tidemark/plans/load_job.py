@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.changes import (APPEARED, VANISHED, change_rows, correction_pairs, history_from_changes,
+from tidemark.operators.changes import (DELETE, INSERT, UPDATE, change_rows, correction_pairs, history_from_changes,
                                         mark_pairs, presence_delta)
 from tidemark.operators.files import file_facts
 from tidemark.operators.normalize import declared_only, normalize_rows, stage_rows
@@ -222,42 +222,41 @@ class LoadJob:
         self.wh.write_event(self._event(a, 2, SUCCESS, started, counts))
 
     def _apply(self, a: Attempt) -> dict:
+        """Write the load's current table and change rows, and count both as written."""
         spec = self.spec
-        s = a.file.snapshot_date
+        day = F.lit(a.file.snapshot_date).cast("date")
         raw = self.feed.movements.where(F.col("file_name") == a.file.file_name)
         raw = declared_only(raw, self.landing.where(F.col("file_name") == a.file.file_name), spec)
         staged = stage_rows(normalize_rows(raw, self.aliases, spec, keep=()), by=(), spec=spec)
-        staged = staged.withColumn("seq", F.lit(1))
-        current = self.wh.current()
-        before = current.select(F.lit(0).alias("seq"), "row_hash", *spec.data_columns)
-        both = before.unionByName(staged.select("seq", "row_hash", *spec.data_columns))
-        delta = (presence_delta(both, last_seq=1, base_seq=0, spec=spec)
-                 .withColumn("load_id", F.lit(a.load_id)).withColumn("snapshot_date", F.lit(s).cast("date")))
-        marked = mark_pairs(delta, correction_pairs(delta, spec)).cache()
+        before = self.wh.current()
+        since = before.select("row_hash", F.col("valid_from").alias("_since"))
+        # The file is read and hashed once: all that follows reads the new current table.
+        path = f"{self.wh.root}/current/load_id={a.load_id}"
+        (staged.join(since, "row_hash", "left")
+         .select("row_hash", *spec.data_columns, F.coalesce("_since", day).alias("valid_from"))
+         .write.mode("overwrite").parquet(path))
+        after = self.spark.read.schema(_current_schema(spec)).parquet(path)
+
+        both = [state.select(F.lit(seq).alias("seq"), "row_hash", *spec.data_columns)
+                for seq, state in enumerate((before, after))]
+        delta = (presence_delta(both[0].unionByName(both[1]), last_seq=1, base_seq=0, spec=spec)
+                 .withColumn("load_id", F.lit(a.load_id)).withColumn("snapshot_date", day))
+        changes = change_rows(mark_pairs(delta, correction_pairs(delta, spec)), spec)
         # The partition folder carries load_id.
-        changes = change_rows(marked, spec).drop("seq", "load_id")
-        changes.write.mode("overwrite").parquet(f"{self.wh.root}/changes/load_id={a.load_id}")
+        path = f"{self.wh.root}/changes/load_id={a.load_id}"
+        changes.drop("seq", "load_id").write.mode("overwrite").parquet(path)
         self.stop_at(a.load_id, "changes_written")
-        kept = current.select("row_hash", F.col("valid_from").alias("_kept_from"))
-        new_current = (staged.join(kept, "row_hash", "left")
-                       .select("row_hash", *spec.data_columns,
-                               F.coalesce(F.col("_kept_from"), F.lit(s).cast("date")).alias("valid_from")))
-        path = f"{self.wh.root}/current/load_id={a.load_id}"
-        new_current.write.mode("overwrite").parquet(path)
-        side = F.col("side")
-        c = marked.agg(F.count_if(side == APPEARED).alias("appeared"), F.count_if(side == VANISHED).alias("vanished"),
-                       F.count_if((side == APPEARED) & F.col("paired")).alias("pairs")).first()
-        marked.unpersist()
-        written = self.spark.read.parquet(path)
+
+        done = self.spark.read.parquet(path).agg(*[
+            F.count_if(F.col("operation") == op).alias(op) for op in (INSERT, UPDATE, DELETE)]).first()
+        held = after.join(since, "row_hash", "left").agg(
+            F.count(F.lit(1)).alias("rows"), F.count("_since").alias("unchanged"),
+            F.count_distinct("row_hash").alias("hashes"), F.count("client_id").alias("clients")).first()
         read = a.file.rows
-        unchanged = staged.join(current.select("row_hash"), "row_hash", "left_semi").count()
-        current_rows = written.count()
-        same = (written.select("row_hash").exceptAll(staged.select("row_hash")).isEmpty()
-                and staged.select("row_hash").exceptAll(written.select("row_hash")).isEmpty())
-        counts = {"read": read, "inserted": c["appeared"] - c["pairs"], "updated": c["pairs"],
-                  "deleted": c["vanished"] - c["pairs"], "unchanged": read - c["appeared"]}
-        counts["balanced"] = (read == counts["inserted"] + counts["updated"] + unchanged
-                              and current_rows == read and same)
+        counts = {"read": read, "inserted": done[INSERT], "updated": done[UPDATE], "deleted": done[DELETE],
+                  "unchanged": held["unchanged"]}
+        counts["balanced"] = (read == done[INSERT] + done[UPDATE] + held["unchanged"]
+                              and read == held["rows"] == held["hashes"] == held["clients"])
         return counts
 
 
