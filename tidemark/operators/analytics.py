@@ -67,17 +67,32 @@ def previous_rows_fate(previous_state: DataFrame, delta: DataFrame) -> DataFrame
             .drop("_paired"))
 
 
-def churn_by_product(previous_state: DataFrame, delta: DataFrame) -> DataFrame:
+def churn_by_product(delta: DataFrame, loads: DataFrame) -> DataFrame:
     """Per load and product of the previous state: rows and the shares that
-    stayed, were corrected or were deleted."""
-    fate = previous_rows_fate(previous_state, delta)
-    rows = F.count(F.lit(1))
-    return fate.groupBy("load_id", "product").agg(
-        rows.cast("long").alias("rows"),
-        _pct(F.count_if(F.col("fate") == "unchanged"), rows).alias("pct_unchanged"),
-        _pct(F.count_if(F.col("fate") == "corrected"), rows).alias("pct_corrected"),
-        _pct(F.count_if(F.col("fate") == "deleted"), rows).alias("pct_deleted"),
-    ).select(F.col("load_id").cast("int"), "product", "rows", "pct_unchanged", "pct_corrected", "pct_deleted")
+    stayed, were corrected or were deleted.
+
+    A product's rows are a running sum of its changes and hold until its next
+    change, so no state is read."""
+    gone = F.col("side") == VANISHED
+    per = delta.groupBy("product", "seq").agg(
+        F.sum(F.when(gone, F.lit(-1)).otherwise(F.lit(1))).alias("_moved"),
+        F.count_if(gone & F.col("paired")).alias("_corrected"),
+        F.count_if(gone & ~F.col("paired")).alias("_deleted"))
+    w = Window.partitionBy("product").orderBy("seq")
+    last_seq = loads.agg(F.max("seq")).first()[0] or 0
+    held = per.select(
+        "product", (F.col("seq") + 1).alias("_from"), F.lead("seq").over(w).alias("_next"),
+        F.sum("_moved").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("rows"),
+        *[F.lead(c).over(w).alias(c) for c in ("_corrected", "_deleted")])
+    each = held.where((F.col("rows") > 0) & (F.col("_from") <= last_seq)).withColumn(
+        "seq", F.explode(F.sequence("_from", F.coalesce("_next", F.lit(last_seq)))))
+    rows = F.col("rows")
+    corrected, deleted = (F.when(F.col("seq") == F.col("_next"), F.col(c)).otherwise(F.lit(0))
+                          for c in ("_corrected", "_deleted"))
+    return each.join(loads.select("seq", "load_id"), "seq").select(
+        F.col("load_id").cast("int"), "product", rows.cast("long").alias("rows"),
+        _pct(rows - corrected - deleted, rows).alias("pct_unchanged"),
+        _pct(corrected, rows).alias("pct_corrected"), _pct(deleted, rows).alias("pct_deleted"))
 
 
 def _flow_columns(spec: FeedSpec) -> dict[str, Column]:

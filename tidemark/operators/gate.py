@@ -89,24 +89,34 @@ def write_quarantine(quarantined: DataFrame, path: str) -> None:
 def reconcile(staged: DataFrame, history: DataFrame, counts: DataFrame, loads: DataFrame, last_seq: int) -> DataFrame:
     """Independent checks of every successful load.
 
-    ``unchanged_by_hash`` counts the snapshot rows whose hash was already
-    current with a semi join against the previous snapshot, and the state
-    after each load is rebuilt from history (each version expanded over the
-    loads it stays valid for) and compared hash by hash with the snapshot."""
-    prev = staged.select((F.col("seq") + 1).alias("seq"), "row_hash")
-    kept = (staged.select("seq", "row_hash").join(prev, ["seq", "row_hash"], "left_semi")
-            .groupBy("seq").agg(F.count(F.lit(1)).alias("unchanged_by_hash")))
+    ``unchanged_by_hash`` counts the snapshot rows whose hash the previous
+    snapshot has too.  Both the snapshots and the history are reduced to spans
+    of loads in which a hash is present, and must have the same spans; only
+    spans that one of them lacks are expanded to the loads they spoil."""
+    w = Window.partitionBy("row_hash").orderBy("seq")
+    seen = staged.select("row_hash", "seq", (F.lag("seq").over(w) == F.col("seq") - 1).alias("_kept"),
+                         (F.col("seq") - F.row_number().over(w)).alias("_run"))
+    kept = seen.groupBy("seq").agg(F.count_if("_kept").alias("unchanged_by_hash"))
+    delivered = seen.groupBy("row_hash", "_run").agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
     closing = loads.select(F.col("snapshot_date").alias("valid_to"), F.col("seq").alias("_close"))
-    versions = (history.where(F.col("operation") != DELETE).select("row_hash", "seq", "valid_to")
-                .join(closing, "valid_to", "left"))
-    states = versions.select("row_hash", F.explode(F.sequence(
-        F.col("seq"), F.coalesce(F.col("_close") - 1, F.lit(last_seq)))).alias("seq"))
-    snap = staged.select("seq", "row_hash", F.lit(True).alias("_in_snap"))
-    cur = states.select("seq", "row_hash", F.lit(True).alias("_in_state"))
-    cmp = (cur.join(snap, ["seq", "row_hash"], "full_outer").groupBy("seq")
-           .agg(F.count_if(F.col("_in_state").isNotNull()).alias("current_rows"),
-                F.count_if(F.col("_in_state").isNull() | F.col("_in_snap").isNull()).alias("_mismatch")))
-    out = (counts.join(kept, "seq", "left").join(cmp, "seq", "left")
+    recorded = (history.where(F.col("operation") != DELETE).join(closing, "valid_to", "left")
+                .select("row_hash", F.col("seq").alias("first"),
+                        F.coalesce(F.col("_close") - 1, F.lit(last_seq)).alias("last")))
+
+    # Rows of the state after each load: spans begun so far without those that ended before it.
+    steps = recorded.select(F.inline(F.array(
+        F.struct(F.col("first").alias("seq"), F.lit(1).alias("_step")),
+        F.struct((F.col("last") + 1).alias("seq"), F.lit(-1).alias("_step"))))).groupBy("seq").agg(F.sum("_step").alias("_step"))
+    so_far = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = (loads.select("seq").join(steps, "seq", "left")
+            .select("seq", F.coalesce(F.sum("_step").over(so_far), F.lit(0)).alias("current_rows")))
+
+    sides = (delivered.select("row_hash", "first", "last", F.lit(1).alias("_side"))
+             .unionByName(recorded.withColumn("_side", F.lit(-1))))
+    spoilt = (sides.groupBy("row_hash", "first", "last").agg(F.sum("_side").alias("_side")).where("_side != 0")
+              .select(F.explode(F.sequence("first", "last")).alias("seq"))
+              .groupBy("seq").agg(F.count(F.lit(1)).alias("_mismatch")))
+    out = (counts.join(kept, "seq", "left").join(held, "seq", "left").join(spoilt, "seq", "left")
            .na.fill(0, ["unchanged_by_hash", "current_rows", "_mismatch"]))
     balanced = ((F.col("rows_read") == F.col("rows_inserted") + F.col("rows_updated") + F.col("unchanged_by_hash"))
                 & (F.col("current_rows") == F.col("rows_read")) & (F.col("_mismatch") == 0))

@@ -43,12 +43,20 @@ def profile_duplicates(raw: DataFrame, spec: FeedSpec = MOVEMENTS) -> DataFrame:
 
 
 def profile_candidate_keys(raw: DataFrame) -> DataFrame:
-    rows = F.count(F.lit(1))
-    agg = raw.groupBy("file_name").agg(
-        *[(rows - _distinct_rows(k)).alias(f"k{i}") for i, k in enumerate(CANDIDATE_KEYS)])
-    entries = [F.struct(F.lit(",".join(k)).alias("key_columns"), F.col(f"k{i}").cast("long").alias("surplus_rows"))
+    """Rows that each key fails to tell apart, per file.  The keys are nested:
+    rows are first reduced to the groups of the longest key, and each shorter
+    key then groups those of the key before it."""
+    groups = raw.groupBy("file_name", *CANDIDATE_KEYS[-1]).agg(F.count(F.lit(1)).alias("rows"))
+    counted: list[str] = []
+    for i in reversed(range(len(CANDIDATE_KEYS))):
+        shorter = CANDIDATE_KEYS[i - 1] if i else ()
+        groups = groups.groupBy("file_name", *shorter).agg(
+            *[F.sum(c).alias(c) for c in ("rows", *counted)], F.count(F.lit(1)).alias(f"k{i}"))
+        counted.append(f"k{i}")
+    entries = [F.struct(F.lit(",".join(k)).alias("key_columns"),
+                        (F.col("rows") - F.col(f"k{i}")).cast("long").alias("surplus_rows"))
                for i, k in enumerate(CANDIDATE_KEYS)]
-    return agg.select("file_name", F.inline(F.array(*entries)))
+    return groups.select("file_name", F.inline(F.array(*entries)))
 
 
 def profile_categories(raw: DataFrame) -> DataFrame:

@@ -207,7 +207,7 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_by_product(spark: SparkSession, folder: str) -> DataFrame:
     L = _ledger(spark, folder)
-    return A.churn_by_product(L.previous_state(), L.delta())
+    return A.churn_by_product(L.delta(), L.loads())
 
 
 def snapshot_totals(spark: SparkSession, folder: str) -> DataFrame:

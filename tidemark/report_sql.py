@@ -51,6 +51,16 @@ REPORT_SQL = {
         SELECT load_id, product, count(*), 100.0::DOUBLE * count(*) FILTER (stays) / count(*),
           100.0::DOUBLE * count(*) FILTER (NOT stays AND corrected) / count(*),
           100.0::DOUBLE * count(*) FILTER (NOT stays AND NOT corrected) / count(*) FROM fate GROUP BY load_id, product""",
+    "reconcile": f"""WITH {_LOADS} SELECT l.load_id, rows_read,
+          (SELECT count(*) FROM normalised a WHERE a.file_name = l.file_name
+            AND a.row_hash NOT IN (SELECT row_hash FROM normalised b WHERE b.file_name = l.before_file)),
+          (SELECT count(*) FROM normalised b WHERE b.file_name = l.before_file
+            AND b.row_hash NOT IN (SELECT row_hash FROM normalised a WHERE a.file_name = l.file_name)),
+          (SELECT count(*) FROM normalised a WHERE a.file_name = l.file_name
+            AND a.row_hash IN (SELECT row_hash FROM normalised b WHERE b.file_name = l.before_file)),
+          (SELECT count(*) FROM history h WHERE operation <> 'DELETE' AND h.valid_from <= l.snapshot_date
+            AND (valid_to IS NULL OR valid_to > l.snapshot_date)), true
+        FROM loads l JOIN attempts USING (load_id)""",
     "correction_magnitude": f"""WITH {_PAIRS} SELECT load_id, count(*), median(CAST(abs(amount - old_amount) AS DOUBLE)),
         median(CAST(abs(old_amount) AS DOUBLE)), count(*) FILTER (amount > old_amount), count(*) FILTER (amount < old_amount),
         count(*) FILTER (sign(amount) <> sign(old_amount)) FROM pairs WHERE amount <> old_amount GROUP BY load_id""",
