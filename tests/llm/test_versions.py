@@ -1,11 +1,12 @@
 import random
 
 from tests.llm.rows import prose
-from tidemark.llm.versions import PARAGRAPH, compare_versions
+from tidemark.llm.versions import CUTS, PARAGRAPH, compare_versions
 
 
 def parts(text):
-    return {line[i:i + PARAGRAPH] for line in (text or "").split("\n") for i in range(0, len(line), PARAGRAPH)}
+    long = [line[i:i + PARAGRAPH] for line in (text or "").split("\n") for i in range(0, len(line), PARAGRAPH)]
+    return {part[a:b] for part in long for a, b in zip(CUTS, [*CUTS[1:], PARAGRAPH]) if a < len(part)}
 
 
 def test_likeness_is_the_exact_share_of_common_paragraphs(spark):
@@ -20,3 +21,14 @@ def test_likeness_is_the_exact_share_of_common_paragraphs(spark):
         a, b = parts(a), parts(b)
         expected.append((i, round(1 - len(a ^ b) / (len(a) + len(b)), 9) if a or b else 1.0, a == b))
     assert sorted((r.doc_id, round(r.near_edited, 9), r.fingerprint == r.edited_fingerprint) for r in found) == sorted(expected)
+
+
+def test_short_texts_with_a_changed_third_stay_alike(spark):
+    rng = random.Random(5)
+    rows = []
+    for n in range(12, 400):
+        text = prose(rng, n).replace("\n", " ")[:n]
+        third = "#" * (n // 3)
+        rows.append((n, text, text[:n - n // 3] + third, third + text[n // 3:]))
+    found = compare_versions(spark.createDataFrame(rows, "doc_id long, text string, end string, start string")).collect()
+    assert len(found) == len(rows) and all(0 < r.near_end < 1 and r.near_start > 0 for r in found)

@@ -1,10 +1,10 @@
 """Fingerprints of documents that tell how two versions differ.
 
-A fingerprint is an invertible Bloom lookup sketch: each paragraph's digest is
-added to one cell of each of three rows. When two sketches are subtracted, what
+A fingerprint is an invertible Bloom lookup sketch: paragraphs are cut into
+pieces, and each piece's digest is added to one cell of each of three rows. When two sketches are subtracted, what
 both versions have cancels out. Cells that hold one digest are then peeled off,
 which frees others, until all digests that differ are recovered. If some stay
-entangled, the comparison is repeated with more cells. Everything is built-in
+entangled, the digests are dealt out to more sketches. Everything is built-in
 functions, and a document never leaves its row."""
 
 from __future__ import annotations
@@ -14,57 +14,77 @@ from pyspark.sql import functions as F
 
 #: Characters after which a long paragraph is cut, so that one edit doesn't change all of it.
 PARAGRAPH = 256
+#: Where each of these parts is cut again. As the pieces double in length, a short text also keeps some whole when a
+#: third of it changes.
+CUTS = (0, 8, 16, 32, 64, 128)
 #: Cells in each of the three rows; a power of two.
 CELLS = 8
-#: Rounds of peeling, and comparisons with ever more cells, before digests are compared one by one.
-ROUNDS, ATTEMPTS = 8, 6
+#: Rounds of peeling, and sketches of the same digests, each with other cells, before they are compared one by one.
+ROUNDS, ATTEMPTS = 8, 3
+#: Digests that a sketch gets when one sketch is too small for all.
+DEALT = 10
 _LOW = (1 << 48) - 1
 
 
 def digests(text: Column) -> Column:
-    """One number for each different paragraph. Its upper bits check the lower ones."""
-    parts = F.array_distinct(F.regexp_extract_all(text, F.lit(f"[^\\n]{{1,{PARAGRAPH}}}"), F.lit(0)))
-    low = F.transform(parts, lambda part: F.xxhash64(part).bitwiseAND(F.lit(_LOW)))
-    return F.transform(low, lambda x: x.bitwiseOR(F.shiftleft(F.xxhash64(x).bitwiseAND(F.lit(0x7FFF)), 48)))
+    """One number for each different piece. Its upper bits check the lower ones."""
+    parts = F.regexp_extract_all(text, F.lit(f"[^\\n]{{1,{PARAGRAPH}}}"), F.lit(0))
+    starts = F.array(*map(F.lit, CUTS))
+    pieces = F.flatten(F.transform(parts, lambda part: F.transform(
+        F.filter(starts, lambda start: start < F.char_length(part)),
+        lambda start: F.xxhash64(F.substring(part, start + 1, F.greatest(start, F.lit(CUTS[1])))).bitwiseAND(F.lit(_LOW)))))
+    return F.transform(F.array_distinct(pieces),
+                       lambda x: x.bitwiseOR(F.shiftleft(F.xxhash64(x).bitwiseAND(F.lit(0x7FFF)), 48)))
 
 
-def _lies_in(digest: str, cell: str, turn: str = "0") -> str:
-    """Whether a digest is in a cell; each row reads other bits of it, and so does each turn."""
-    return f"(shiftright({digest}, cast(3 * ({cell} div {CELLS}) + {turn} as int)) & {CELLS - 1}) = ({cell} & {CELLS - 1})"
-
-
-def _sketch(keys: str, turn: str = "0") -> str:
-    """The cells of an array of digests. The array is bound to a name, so that it is made once."""
-    return f"""transform(array({keys}), keys -> transform(sequence(0, {3 * CELLS - 1}), cell ->
-        aggregate(filter(keys, k -> {_lies_in("k", "cell", turn)}), named_struct('n', 0, 'bits', 0L),
-            (held, k) -> named_struct('n', held.n + 1, 'bits', held.bits ^ k))))[0]"""
+def _cells(turn: int) -> str:
+    """For each cell the bits that it reads of a digest, and what they are in those it holds. Each row reads other
+    bits, and so does each turn."""
+    shifts = [3 * (cell // CELLS) + 9 * turn for cell in range(3 * CELLS)]
+    return f"""array({", ".join(f"named_struct('reads', {CELLS - 1 << by}L, 'holds', {cell % CELLS << by}L)"
+                               for cell, by in enumerate(shifts))})"""
 
 
 def fingerprint(keys: str) -> Column:
     """The sketch of a column of digests as hex digits, four for each cell's count and sixteen for its bits."""
-    return F.expr(f"""lower(array_join(transform({_sketch(keys)},
-        c -> concat(lpad(hex(cast(c.n & 65535 as bigint)), 4, '0'), lpad(hex(c.bits), 16, '0'))), ''))""")
+    held = f"transform({_cells(0)}, cell -> filter({keys}, k -> (k & cell.reads) = cell.holds))"
+    return F.expr(f"""lower(array_join(transform({held}, own -> concat(lpad(hex(cast(size(own) & 65535 as bigint)), 4, '0'),
+        lpad(hex(aggregate(own, 0L, (bits, k) -> bits ^ k)), 16, '0'))), ''))""")
+
+
+def _recovered(keys: str, cells: str) -> str:
+    """How many digests the difference of two sketches holds; null if some stay entangled.
+
+    The bits of two sketches are subtracted by adding the digests of both to one: what is there twice cancels out."""
+    add = lambda digests, start: f"""aggregate({digests}, {start}, (bits, k) ->
+        if((k & cell.reads) = cell.holds, bits ^ k, bits))"""
+    pure = f"array_distinct(filter(state.bits, c -> c != 0 and shiftright(c, 48) = (xxhash64(c & {_LOW}L) & 32767)))"
+    peel = f"""transform(array({pure}), pure -> if(size(pure) = 0, state, named_struct(
+        'bits', zip_with(state.bits, {cells}, (c, cell) -> {add("pure", "c")}), 'found', concat(state.found, pure))))[0]"""
+    # Entangled digests can look like a single one. It is then found a second time when the others are.
+    return f"""aggregate(sequence(1, {ROUNDS}),
+        named_struct('bits', transform({cells}, cell -> {add(keys, "0L")}), 'found', cast(array() as array<bigint>)),
+        (state, round) -> if(exists(state.bits, c -> c != 0), {peel}, state),
+        state -> if(exists(state.bits, c -> c != 0) or size(array_distinct(state.found)) < size(state.found),
+            null, size(state.found)))"""
 
 
 def differing(a: str, b: str) -> Column:
-    """How many digests only one of two columns has, recovered from the difference of their sketches."""
-    pure = f"""array_distinct(filter(state.cells, c -> abs(c.n) = 1
-        and shiftright(c.bits, 48) = (xxhash64(c.bits & {_LOW}L) & 32767)))"""
-    peel = f"""transform(array({pure}), pure -> named_struct(
-        'cells', transform(state.cells, (c, i) -> aggregate(filter(pure, p -> {_lies_in("p.bits", "i", "attempt")}), c,
-            (held, p) -> named_struct('n', held.n - p.n, 'bits', held.bits ^ p.bits))),
-        'found', state.found + size(pure)))[0]"""
-    # The first attempt is the difference of the fingerprints. Later ones deal digests out to more sketches of the same size.
-    dealt = lambda keys: f"filter({keys}, x -> attempt = 0 or pmod(shiftright(x, 18 + attempt), parts) = part)"
-    cells = f"""zip_with({_sketch(dealt(a), "attempt")}, {_sketch(dealt(b), "attempt")},
-        (x, y) -> named_struct('n', x.n - y.n, 'bits', x.bits ^ y.bits))"""
-    recovered = f"""aggregate(sequence(1, {ROUNDS}), named_struct('cells', {cells}, 'found', 0), (state, round) ->
-        if(exists(state.cells, c -> c.n != 0), {peel}, state),
-        state -> if(exists(state.cells, c -> c.n != 0 or c.bits != 0L), null, state.found))"""
-    attempts = f"""aggregate(sequence(0, {ATTEMPTS}), cast(null as int), (known, attempt) -> if(known is not null, known,
-        aggregate(transform(array(if(attempt = 0, 1, cast(ceil((size({a}) + size({b})) * shiftleft(1, attempt) / 32) as int))),
-            parts -> aggregate(transform(sequence(0, parts - 1), part -> {recovered}), 0, (total, n) -> total + n)), 0, (x, y) -> y)))"""
-    return F.coalesce(F.expr(attempts), F.expr(f"size(array_except({a}, {b})) + size(array_except({b}, {a}))"))
+    """How many digests only one of two columns has, recovered from the difference of their sketches.
+
+    If the fingerprints hold too many, digests are dealt out to more sketches of the same size, first to groups of
+    them. Only a sketch that stays entangled is made again."""
+    turns = f"array({', '.join(_cells(turn) for turn in range(1, ATTEMPTS + 1))})"
+    dealt = lambda keys, by, parts, part: f"filter({keys}, x -> pmod(shiftright(x, {by}), {parts}) = {part})"
+    one = f"""coalesce(aggregate({turns}, cast(null as int), (known, cells) ->
+            if(known is not null, known, {_recovered("own", "cells")})),
+        2 * size(array_distinct(own)) - size(own))"""
+    deal = lambda keys, by, size, name, then: f"""transform(array(cast(ceil({size}) as int)), parts ->
+        aggregate(if(parts = 0, array(), sequence(0, parts - 1)), 0, (total, part) -> total +
+            transform(array({dealt(keys, by, "parts", "part")}), {name} -> {then})[0]))[0]"""
+    group = deal("held", 48, f"size(held) / {DEALT}", "own", one)
+    whole = deal("keys", 36, f"sqrt(size(keys) / {16 * DEALT})", "held", group)
+    return F.expr(f"transform(array(concat({a}, {b})), keys -> coalesce({_recovered('keys', _cells(0))}, {whole}))[0]")
 
 
 def likeness(a: str, b: str) -> Column:
