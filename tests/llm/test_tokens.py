@@ -1,12 +1,13 @@
 import os
+import random
 import zlib
 
 import numpy as np
 import pytest
 
-from tests.llm.rows import table, texts
+from tests.llm.rows import prose, table, texts
 from tidemark.llm.packing import pack_documents, plan_packing
-from tidemark.llm.piece_tokens import encode_pieces
+from tidemark.llm.piece_tokens import PieceTokens, encode_pieces
 from tidemark.llm.token_store import pack, read_shards, unpack, write_shards
 from tidemark.session import new_work_folder
 
@@ -80,6 +81,23 @@ def test_sentence_pieces_equal_the_library(spark):
     assert found == expected
 
 
+def test_long_words_after_runs_of_spaces_take_time_in_proportion():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, *key):
+            self.lookups += 1
+            return super().get(*key)
+
+    tokens, rng = PieceTokens(), random.Random(3)
+    word = "".join(prose(rng, 1000).split())
+    for text in ["a  " + word, "a" + " " * 3001 + word, " " * 3000, "  ".join(prose(rng, 300).split())]:
+        tokens.scores = Counted(tokens.scores)
+        expected = tokens.model.encode(text, add_bos=True, add_eos=True)
+        assert np.frombuffer(tokens.encode(text), "<u4").tolist() == expected
+        assert tokens.scores.lookups < 4 * len(text) + 100
+
+
 def test_empty_tables(spark):
     none = table(spark, [])
     assert pack_documents(none).count() == encode_pieces(none).count() == 0

@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 
 import ahocorasick
 import numpy as np
@@ -77,10 +78,39 @@ class PieceTokens(dict):
                 return parts
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
+    def merged_long(self, text: str) -> list[str]:
+        """The same pieces as ``merged``, for texts of any length: pairs wait in a heap, so no merge reads all of them."""
+        parts: list[str] = list(text)
+        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
+        pairs: list[tuple[float, int, str]] = []
+
+        def offer(left: int) -> None:
+            if left >= 0 and after[left] < len(parts):
+                pair = parts[left] + parts[after[left]]
+                score = self.scores.get(pair)
+                if score is not None:
+                    heappush(pairs, (-score, left, pair))
+
+        for i in range(len(parts) - 1):
+            offer(i)
+        while pairs:
+            _, left, pair = heappop(pairs)
+            right = after[left]
+            # A pair is out of date if one of its parts has been merged since; merged parts are empty.
+            if not parts[left] or right >= len(parts) or parts[left] + parts[right] != pair:
+                continue
+            parts[left], parts[right] = pair, ""
+            after[left] = after[right]
+            if after[left] < len(parts):
+                before[after[left]] = left
+            offer(before[left])
+            offer(left)
+        return [part for part in parts if part]
+
     def packed(self, text: str) -> bytes:
         """Ids through the table of each prefix's last token."""
         if SPACE * 2 in text or not self.single:  # runs of marks have equal scores, so the order of merges matters
-            return packed([i for piece in self.merged(text) for i in self.known(piece)])
+            return packed([i for piece in self.merged_long(text) for i in self.known(piece)])
         last, settled = [*map(self.characters.__getitem__, text)], -1
         for end, (size, piece, apart) in self.endings.iter(text):
             if end != settled:  # longer pieces come first
