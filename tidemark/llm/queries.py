@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact_dedup, licences, packing, piece_tokens, repeats, simhash, token_store, toxicity
+from tidemark.llm import exact_dedup, licences, packing, piece_tokens, repeats, simhash, token_store, toxicity, word_tokens
 from tidemark.session import new_work_folder
 
 
@@ -66,3 +66,10 @@ def token_shards(spark: SparkSession, folder: str) -> DataFrame:
 def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices and identifier tags in every document."""
     return licences.scan_licences(documents(spark, folder))
+
+
+def word_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level BPE ids of every document, with each distinct word of the corpus encoded once, and what they
+    decode to, as digests."""
+    found = word_tokens.decode_corpus(word_tokens.encode_corpus(documents(spark, folder)))
+    return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
