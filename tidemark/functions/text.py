@@ -7,6 +7,7 @@ code generation and are folded and de-duplicated by Catalyst.
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,16 +52,17 @@ def parse_date(col: Column | str, formats) -> Column:
     impossible calendar dates and anything else give NULL.
 
     ``formats`` holds (shape regex, separator, part order) triples such as
-    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "-", "ymd").  Once the shape is
-    checked, the parts are put in ISO order and cast, which validates the
-    calendar date without a per-row formatter."""
-    c = clean_text(col)
-    tries = []
+    (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "-", "ymd").  Text of any shape is
+    rewritten in ISO order and cast, which validates the calendar date without
+    a per-row formatter.  The cleaned text is named only twice, since each
+    mention under a condition is evaluated on its own."""
+    text = clean_text(col)
+    iso = text
     for shape, sep, order in formats:
-        parts = F.split(c, sep if sep != "." else r"\.")
-        iso = F.concat_ws("-", *[F.get(parts, order.index(p)) for p in "ymd"])
-        tries.append(F.when(c.rlike(shape), iso.try_cast("date")))
-    return F.coalesce(*tries) if len(tries) > 1 else tries[0]
+        if (sep, order) != ("-", "ymd"):
+            parts = "(" + f"){re.escape(sep)}(".join(shape.strip("^$").split(sep)) + ")"
+            iso = F.regexp_replace(iso, f"^{parts}$", "-".join(f"${order.index(p) + 1}" for p in "ymd"))
+    return F.when(text.rlike("|".join(shape for shape, _, _ in formats)), iso.try_cast("date"))
 
 
 def map_alias(col: Column | str, aliases: dict[str, str]) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.money import MONEY_TOTAL, money_sum, money_sum_or_zero, net_flow
 from tidemark.operators.changes import APPEARED, DELETE, INSERT, UPDATE, VANISHED, predecessors
+from tidemark.operators.ranks import exact_medians
 from tidemark.spec import FeedSpec, MOVEMENTS
 
 # Label of rows without a commercial entity in the entity report.
@@ -41,7 +42,23 @@ def changes_by_date(history: DataFrame) -> DataFrame:
     ).select(F.col("load_id").cast("int"), "date", "deleted", "corrected", "new")
 
 
-def late_arrivals(history: DataFrame, loads: DataFrame, previous_state: DataFrame) -> DataFrame:
+def clients_held(delta: DataFrame, loads: DataFrame) -> DataFrame:
+    """``seq`` and ``clients``: distinct clients in the state after each load.
+
+    A client enters the state with its first row and leaves with its last, so only changes are read."""
+    sign = F.when(F.col("side") == APPEARED, F.lit(1)).otherwise(F.lit(-1))
+    moved = delta.where("client_id IS NOT NULL").groupBy("client_id", "seq").agg(F.sum(sign).alias("_moved"))
+    so_far = Window.partitionBy("client_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = F.col("_rows")
+    steps = (moved.withColumn("_rows", F.sum("_moved").over(so_far)).groupBy("seq")
+             .agg(F.sum((rows > 0).cast("int") - (rows > F.col("_moved")).cast("int")).alias("_step")))
+    # One row per load.
+    running = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (loads.select("seq").join(steps, "seq", "left")
+            .select("seq", F.coalesce(F.sum("_step").over(running), F.lit(0)).cast("long").alias("clients")))
+
+
+def late_arrivals(history: DataFrame, loads: DataFrame, delta: DataFrame) -> DataFrame:
     """Per load after the first: share of inserts dated before the snapshot,
     clients touched by the load, and clients in the state before it."""
     later = loads.where(F.col("seq") > 1).select("seq", "load_id", "snapshot_date")
@@ -49,7 +66,7 @@ def late_arrivals(history: DataFrame, loads: DataFrame, previous_state: DataFram
         F.count_if(_is(INSERT) & (F.col("date") < F.col("valid_from"))).alias("_backdated"),
         F.count_if(_is(INSERT)).alias("_inserts"),
         F.count_distinct("client_id").alias("clients_changed"))
-    before = previous_state.groupBy("seq").agg(F.count_distinct("client_id").alias("clients_before"))
+    before = clients_held(delta, loads).select((F.col("seq") + 1).alias("seq"), F.col("clients").alias("clients_before"))
     return (later.join(appended, "load_id", "left").join(before, "seq", "left")
             .select(F.col("load_id").cast("int"),
                     _pct(F.col("_backdated"), F.col("_inserts")).alias("pct_backdated"),
@@ -57,16 +74,6 @@ def late_arrivals(history: DataFrame, loads: DataFrame, previous_state: DataFram
                     F.coalesce(F.col("clients_before"), F.lit(0)).cast("long").alias("clients_before")))
 
 
-def previous_rows_fate(previous_state: DataFrame, delta: DataFrame) -> DataFrame:
-    """Rows of the state before each load with what the load did to them:
-    ``fate`` is unchanged, corrected (old side of a pair) or deleted."""
-    gone = delta.where(F.col("side") == VANISHED).select("seq", "row_hash", F.col("paired").alias("_paired"))
-    return (previous_state.join(gone, ["seq", "row_hash"], "left")
-            .withColumn("fate", F.when(F.col("_paired").isNull(), F.lit("unchanged"))
-                        .when(F.col("_paired"), F.lit("corrected")).otherwise(F.lit("deleted")))
-            .drop("_paired"))
-
-
 def churn_by_product(delta: DataFrame, loads: DataFrame) -> DataFrame:
     """Per load and product of the previous state: rows and the shares that
     stayed, were corrected or were deleted.
@@ -127,6 +134,20 @@ def state_totals_by_load(delta: DataFrame, loads: DataFrame, spec: FeedSpec = MO
     return joined.select(*out)
 
 
+def flow_reports(states: DataFrame, spec: FeedSpec = MOVEMENTS,
+                 dimensions: tuple[str, ...] = ("product", "fund", "commercial_name", "date")) -> DataFrame:
+    """Rows, flows and missing amounts of each state by each value of each dimension; rows without a value are a group.
+
+    Rows are first summed up by all dimensions together, so that only those sums are dealt out to the dimensions."""
+    measures = {"rows": F.count(F.lit(1)), "missing_amounts": F.count_if(F.col(spec.amount_column).isNull())}
+    measures |= {name: F.sum(value) for name, value in _flow_columns(spec).items()}
+    cells = states.groupBy("seq", *dimensions).agg(*[m.alias(f"_{name}") for name, m in measures.items()])
+    entries = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dimensions])
+    totals = {name: F.sum(f"_{name}").cast("long" if name in ("rows", "missing_amounts") else MONEY_TOTAL) for name in measures}
+    return (cells.select("seq", F.inline(entries), *[f"_{name}" for name in measures]).groupBy("seq", "dimension", "value")
+            .agg(*[totals[name].alias(name) for name in ("rows", "inflow", "outflow", "net", "missing_amounts")]))
+
+
 def snapshot_totals(delta: DataFrame, loads: DataFrame, spec: FeedSpec = MOVEMENTS) -> DataFrame:
     return state_totals_by_load(delta, loads, spec).drop("seq")
 
@@ -165,17 +186,20 @@ def amount_corrections(history: DataFrame) -> DataFrame:
 def correction_magnitude(history: DataFrame) -> DataFrame:
     """Per load: count, exact medians of the change and of the old amount,
     increases, decreases and sign changes (zero is a sign of its own)."""
+    new, old = F.col("new_amount"), F.col("old_amount")
     c = amount_corrections(history)
-    change = F.abs(F.col("new_amount") - F.col("old_amount"))
-    return c.groupBy("load_id").agg(
-        F.count(F.lit(1)).cast("long").alias("corrections"),
-        F.median(change).cast("double").alias("median_abs_change"),
-        F.median(F.abs(F.col("old_amount"))).cast("double").alias("median_abs_old"),
-        F.count_if(F.col("new_amount") > F.col("old_amount")).cast("long").alias("ups"),
-        F.count_if(F.col("new_amount") < F.col("old_amount")).cast("long").alias("downs"),
-        F.count_if(F.signum("new_amount") != F.signum("old_amount")).cast("long").alias("sign_changes"),
-    ).select(F.col("load_id").cast("int"), "corrections", "median_abs_change", "median_abs_old",
-             "ups", "downs", "sign_changes")
+    counts = c.groupBy("load_id").agg(
+        F.count(F.lit(1)).cast("long").alias("corrections"), F.count_if(new > old).cast("long").alias("ups"),
+        F.count_if(new < old).cast("long").alias("downs"),
+        F.count_if(F.signum(new) != F.signum(old)).cast("long").alias("sign_changes"))
+    sizes = c.select("load_id", F.inline(F.array(
+        F.struct(F.lit("change").alias("of"), F.abs(new - old).alias("size")),
+        F.struct(F.lit("old").alias("of"), F.abs(old).cast("decimal(19,2)").alias("size")))))
+    medians = exact_medians(sizes, ["load_id", "of"], "size").groupBy("load_id").agg(
+        F.max(F.when(F.col("of") == "change", F.col("median"))).alias("median_abs_change"),
+        F.max(F.when(F.col("of") == "old", F.col("median"))).alias("median_abs_old"))
+    return counts.join(medians, "load_id").select(
+        F.col("load_id").cast("int"), "corrections", "median_abs_change", "median_abs_old", "ups", "downs", "sign_changes")
 
 
 def approx_correction_median(history: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.normalize import declared_only, normalised_columns
-from tidemark.operators.quality import Rule, rule_failure_counts
+from tidemark.operators.quality import Rule, breaks_error_rule, rule_failure_counts
 from tidemark.spec import FeedSpec, MOVEMENTS
 
 _U64 = "18446744073709551616"  # 2**64, as text: it does not fit a long
@@ -45,25 +45,28 @@ def fingerprint_text(count: Column, s1: Column, s2: Column) -> Column:
 
 
 def file_facts(raw: DataFrame, landing: DataFrame | None, aliases: dict[str, str], rules: list[Rule],
-               spec: FeedSpec = MOVEMENTS) -> DataFrame:
+               spec: FeedSpec = MOVEMENTS, set_aside: bool = False) -> DataFrame:
     """One row per file present in ``raw``: rows, fingerprint, snapshot_date,
     parsed_rows, unparsed_rows and one ``fail__<rule>`` count per row rule.
 
     When ``landing`` is given, each file is read with its declared schema
     before the rules are counted; the fingerprint always covers the rows as
-    stored."""
+    stored.  With ``set_aside``, rows that break an ERROR row rule are only
+    counted (as ``quarantined``) and otherwise treated as absent."""
     stored_text = row_text(spec.required_columns)
     with_text = raw.withColumn("_text", stored_text)
     source = declared_only(with_text, landing, spec) if landing is not None else with_text
     norm = normalised_columns(aliases, spec)
     rows = source.select("file_name", "_text", *[c.alias(n) for n, c in norm.items()])
-    date = F.col(spec.date_column)
+    kept = ~breaks_error_rule(rules) if set_aside else F.lit(True)
+    date = F.when(kept, F.col(spec.date_column))
     agg = rows.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows"),
         *fingerprint_sums(F.col("_text")),
         F.max(date).alias("snapshot_date"),
         F.count(date).alias("parsed_rows"),
-        *rule_failure_counts(rules),
+        F.count_if(~kept).alias("quarantined"),
+        *rule_failure_counts(rules, kept),
     )
     return agg.select(
         "file_name", F.col("rows").cast("long").alias("rows"),
@@ -71,5 +74,6 @@ def file_facts(raw: DataFrame, landing: DataFrame | None, aliases: dict[str, str
         "snapshot_date",
         F.col("parsed_rows").cast("long").alias("parsed_rows"),
         (F.col("rows") - F.col("parsed_rows")).cast("long").alias("unparsed_rows"),
+        F.col("quarantined").cast("long").alias("quarantined"),
         *[c for c in agg.columns if c.startswith("fail__")],
     )

@@ -81,11 +81,6 @@ def row_quarantine(raw: DataFrame, aliases: dict[str, str], rules: list[Rule], s
             .where(F.size("reasons") > 0))
 
 
-def write_quarantine(quarantined: DataFrame, path: str) -> None:
-    """Publish quarantined rows as their own table, one folder per file."""
-    quarantined.write.mode("append").partitionBy("file_name").parquet(path)
-
-
 def reconcile(staged: DataFrame, history: DataFrame, counts: DataFrame, loads: DataFrame, last_seq: int) -> DataFrame:
     """Independent checks of every successful load.
 
@@ -168,6 +163,25 @@ def table_constraints(current: DataFrame, history: DataFrame, audit: DataFrame,
     return out
 
 
+def load_violations(changes: DataFrame, snapshot_date) -> list[str]:
+    """Sorted names of the constraints of the current and history tables that a load's changes would break.
+
+    A load closes the open version of every hash that it touches, so what it appends decides. No other row is read."""
+    appeared = F.col("side") != VANISHED
+    per_hash = changes.groupBy("row_hash").agg(
+        F.count_if(appeared).alias("open"), F.count_if(F.col("client_id").isNull()).alias("nobody"),
+        F.count_if(appeared & F.col("client_id").isNull()).alias("nobody_now"))
+    found = per_hash.agg(F.count_if(F.col("open") > 1).alias("twice"), F.count_if(F.col("row_hash").isNull()).alias("unnamed"),
+                         F.sum("nobody").alias("nobody"), F.sum("nobody_now").alias("nobody_now"),
+                         F.count(F.lit(1)).alias("any")).first()
+    undated = snapshot_date is None and found["any"]
+    broken = {"current.row_hash.unique": found["twice"], "history.row_hash.one_open": found["twice"],
+              "current.row_hash.not_null": found["unnamed"], "history.row_hash.not_null": found["unnamed"],
+              "current.client_id.not_null": found["nobody_now"], "history.client_id.not_null": found["nobody"],
+              "current.valid_from.not_null": undated, "history.valid_from.not_null": undated}
+    return sorted(name for name, violations in broken.items() if violations)
+
+
 def assert_publishable(constraints: DataFrame) -> None:
     """Refuse to publish tables with any constraint violation."""
     bad = constraints.where(F.col("violations") > 0).collect()

@@ -5,7 +5,7 @@ key holding many rows costs one partial row per task before the shuffle."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.changes import APPEARED, VANISHED, key_complete, side_counts
@@ -66,24 +66,38 @@ def key_sensitivity(delta: DataFrame, candidates: list[tuple[str, list[str]]], l
     return out
 
 
-def repeated_key_fate(fate: DataFrame, delta: DataFrame, spec: FeedSpec = MOVEMENTS) -> DataFrame:
+def repeated_key_fate(delta: DataFrame, loads: DataFrame, spec: FeedSpec = MOVEMENTS) -> DataFrame:
     """For keys that two or more rows of the previous state share: how many of
     those rows stayed, were corrected or deleted, and how many unpaired rows
     appeared on the key; one row per distinct outcome with the number of keys.
 
-    ``fate`` is the previous state with each row's fate (see
-    ``analytics.previous_rows_fate``).  NULL key parts group together."""
+    Work follows the changes: a key's rows are a running sum and hold until its next change.  Keys that a load leaves
+    alone are only counted, by adding them where such a span begins and taking them away where it ends.  NULL key
+    parts group together."""
     key = list(spec.business_key)
-    prev = fate.select("load_id", *key, F.col("fate"), F.lit(False).alias("_new"))
-    new = (delta.where((F.col("side") == APPEARED) & ~F.col("paired"))
-           .select("load_id", *key, F.lit(None).cast("string").alias("fate"), F.lit(True).alias("_new")))
-    per_key = prev.unionByName(new).groupBy("load_id", *key).agg(
-        F.count_if(~F.col("_new")).alias("rows_per_key"),
-        F.count_if(F.col("fate") == "unchanged").alias("unchanged"),
-        F.count_if(F.col("fate") == "corrected").alias("corrected"),
-        F.count_if(F.col("fate") == "deleted").alias("deleted"),
-        F.count_if(F.col("_new")).alias("inserted"))
+    gone, paired = F.col("side") == VANISHED, F.col("paired")
+    last_seq = loads.agg(F.max("seq")).first()[0] or 0
+    order = Window.partitionBy(*key).orderBy("seq")
+    changed = (delta.groupBy(*key, "seq").agg(
+        F.sum(F.when(gone, F.lit(-1)).otherwise(F.lit(1))).alias("moved"),
+        F.count_if(gone & paired).alias("corrected"), F.count_if(gone & ~paired).alias("deleted"),
+        F.count_if(~gone & ~paired).alias("inserted"))
+        .withColumn("held", F.sum("moved").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("until", F.coalesce(F.lead("seq").over(order), F.lit(last_seq + 1))))
+    touched = changed.withColumn("rows_per_key", F.col("held") - F.col("moved")).select(
+        "seq", "rows_per_key", (F.col("rows_per_key") - F.col("corrected") - F.col("deleted")).alias("unchanged"),
+        "corrected", "deleted", "inserted", F.lit(1).alias("keys"))
+    spans = changed.where("held >= 2 AND until > seq + 1").select("held", F.inline(F.array(
+        F.struct((F.col("seq") + 1).alias("at"), F.lit(1).alias("step")),
+        F.struct(F.col("until").alias("at"), F.lit(-1).alias("step")))))
+    steps = spans.groupBy("held", "at").agg(F.sum("step").alias("step"))  # a row per load and number of rows
+    by_size = Window.partitionBy("held").orderBy("at")
+    left = steps.select(
+        "held", "at", F.sum("step").over(by_size.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("keys"),
+        F.lead("at").over(by_size).alias("end")).where("keys > 0").select(
+        F.explode(F.sequence(F.col("at"), F.col("end") - 1)).alias("seq"), F.col("held").alias("rows_per_key"),
+        F.col("held").alias("unchanged"), *[F.lit(0).alias(c) for c in ("corrected", "deleted", "inserted")], "keys")
     outcome = ["rows_per_key", "unchanged", "corrected", "deleted", "inserted"]
-    return (per_key.where(F.col("rows_per_key") >= 2)
-            .groupBy("load_id", *outcome).agg(F.count(F.lit(1)).cast("long").alias("keys"))
-            .select(F.col("load_id").cast("int"), *[F.col(c).cast("long") for c in outcome], "keys"))
+    return (touched.where("rows_per_key >= 2").unionByName(left).groupBy("seq", *outcome).agg(F.sum("keys").alias("keys"))
+            .join(loads.select("seq", "load_id"), "seq")
+            .select(F.col("load_id").cast("int"), *[F.col(c).cast("long") for c in (*outcome, "keys")]))

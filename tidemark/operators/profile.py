@@ -45,8 +45,9 @@ def profile_duplicates(raw: DataFrame, spec: FeedSpec = MOVEMENTS) -> DataFrame:
 def profile_candidate_keys(raw: DataFrame) -> DataFrame:
     """Rows that each key fails to tell apart, per file.  The keys are nested:
     rows are first reduced to the groups of the longest key, and each shorter
-    key then groups those of the key before it."""
-    groups = raw.groupBy("file_name", *CANDIDATE_KEYS[-1]).agg(F.count(F.lit(1)).alias("rows"))
+    key then groups those of the key before it.  Rows that agree on the shortest
+    key are brought together once, which serves all these groupings."""
+    groups = raw.select("file_name", *CANDIDATE_KEYS[-1]).repartition("file_name", *CANDIDATE_KEYS[0]).groupBy("file_name", *CANDIDATE_KEYS[-1]).agg(F.count(F.lit(1)).alias("rows"))
     counted: list[str] = []
     for i in reversed(range(len(CANDIDATE_KEYS))):
         shorter = CANDIDATE_KEYS[i - 1] if i else ()

@@ -63,9 +63,20 @@ def failure_column(rule: Rule) -> str:
     return f"fail__{rule.name}"
 
 
-def rule_failure_counts(rules: list[Rule]) -> list[Column]:
-    """One ``count_if`` per row rule, for use inside a single ``agg``."""
-    return [F.count_if(F.coalesce(r.fails_when(), F.lit(False))).alias(failure_column(r)) for r in row_rules(rules)]
+def rule_failure_counts(rules: list[Rule], among: Column | None = None) -> list[Column]:
+    """One ``count_if`` per row rule, for use inside a single ``agg``, over the rows for which ``among`` is true."""
+    counted = F.lit(True) if among is None else among
+    return [F.count_if(counted & F.coalesce(r.fails_when(), F.lit(False))).alias(failure_column(r))
+            for r in row_rules(rules)]
+
+
+def breaks_error_rule(rules: list[Rule]) -> Column:
+    """Whether a normalised row breaks any ERROR row rule; never NULL."""
+    broken = F.lit(False)
+    for r in row_rules(rules):
+        if r.is_error:
+            broken = broken | F.coalesce(r.fails_when(), F.lit(False))
+    return broken
 
 
 def rule_results_long(counts: DataFrame, rules: list[Rule], by: list[str], total_col: str) -> DataFrame:

@@ -22,11 +22,13 @@ from tidemark.spec import FeedSpec, MOVEMENTS
 from tidemark.streaming.arrivals import ARRIVAL_SCHEMA
 
 
-def delivered_names(spark: SparkSession, landing: str) -> list[str]:
-    """Names of the deliveries in a landing folder.  Only the listing is read, not the files."""
-    parts = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing).select("path")
+def delivered_files(spark: SparkSession, landing: str) -> dict[str, str]:
+    """Names of the deliveries in a landing folder, with their size and time.  Only the listing is read, not the files."""
+    parts = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing)
     under = F.substring_index("path", urlparse(landing).path.rstrip("/") + "/", -1)
-    return sorted(r[0] for r in collect_control(parts.select(F.substring_index(under, "/", 1)).distinct()))
+    stamp = F.concat_ws("/", F.count("path"), F.sum("length"), F.max("modificationTime"))
+    found = parts.groupBy(F.substring_index(under, "/", 1).alias("name")).agg(stamp.alias("stamp"))
+    return {r["name"]: r["stamp"] for r in collect_control(found.orderBy("name"))}
 
 
 def read_delivery(spark: SparkSession, landing: str, name: str,
@@ -47,14 +49,14 @@ def load_folder(landing: str, warehouse: Warehouse, rules: DataFrame, aliases: D
     ``dates`` gives snapshot dates by file name; other files are dated by their latest movement."""
     spark = warehouse.spark
     loaded = {r["file_name"] for r in warehouse.successes()}
-    names = [n for n in delivered_names(spark, landing) if n not in loaded]
-    if not names:
+    stamps = {n: stamp for n, stamp in delivered_files(spark, landing).items() if n not in loaded}
+    if not stamps:
         return []
-    files = {n: read_delivery(spark, landing, n, spec) for n in names}
+    files = {n: read_delivery(spark, landing, n, spec) for n in stamps}
     now = dt.datetime.now(dt.timezone.utc)
     log = spark.createDataFrame([(n, now, None, there) for n, (_, there) in files.items()], ARRIVAL_SCHEMA)
     movements = reduce(DataFrame.unionByName, [rows for rows, _ in files.values()])
-    job = LoadJob(Feed(movements, log, rules, aliases), warehouse, spec)
+    job = LoadJob(Feed(movements, log, rules, aliases), warehouse, spec, stamps=stamps)
 
     def described(f: FileFact) -> FileFact:
         # Files with the same rows but other columns are different deliveries.

@@ -25,10 +25,10 @@ from tidemark.operators.changes import (APPEARED, VANISHED, change_rows, correct
 from tidemark.operators.files import file_facts
 from tidemark.operators.normalize import declared_only, normalize_rows, stage_rows
 from tidemark.operators.quality import read_rules
-from tidemark.plans.runs import (FAILED, QUALITY_SCHEMA, SUCCESS, LoadPlan, collect_file_facts, plan_loads,
+from tidemark.plans.runs import (QUALITY_SCHEMA, SUCCESS, LoadPlan, collect_file_facts, plan_loads,
                                  quality_rows)
 from tidemark.session import new_work_folder
-from tidemark.sources.feed import Feed, alias_map, collect_control, landed_files, read_feed
+from tidemark.sources.feed import Feed, alias_map, collect_control, landed_files
 from tidemark.spec import FeedSpec, MOVEMENTS
 
 LOADS_SCHEMA = T.StructType([
@@ -172,30 +172,3 @@ class Ledger:
                          c["rows_unchanged"] if c else None,
                          [] if a.status == SUCCESS else list(a.failed_checks)))
         return self.spark.createDataFrame(rows, AUDIT_SCHEMA)
-
-    def previous_state(self) -> DataFrame:
-        """For each successful load after the first, the state before it: the
-        staged rows of the previous successful load, tagged with the later
-        load's seq, load_id and snapshot_date."""
-        loads = self.loads().select("seq", "load_id", "snapshot_date")
-        prev = self.staged().where(F.col("seq") < self.success_count).withColumn("seq", F.col("seq") + 1)
-        return prev.join(loads, "seq")
-
-
-_LEDGERS: dict[tuple, Ledger] = {}
-_LEDGERS_LOCK = threading.Lock()
-
-
-def ledger_for(spark: SparkSession, folder: str, spec: FeedSpec = MOVEMENTS) -> Ledger:
-    """The ledger of the feed stored under ``folder``, built once per session
-    for each state of its landing log, so files that land later are seen."""
-    feed = read_feed(spark, folder)
-    landed = feed.landing.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("file_name", "landed_at", "removed_at"))).first()
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), *landed)
-    with _LEDGERS_LOCK:
-        if key not in _LEDGERS:
-            _LEDGERS[key] = Ledger(feed, spec)
-        return _LEDGERS[key]
-
-
-__all__ = ["Ledger", "ledger_for", "materialize", "AUDIT_SCHEMA", "LOADS_SCHEMA", "FAILED", "SUCCESS"]

@@ -38,6 +38,11 @@ class FileFact:
     fingerprint: str
     snapshot_date: dt.date | None
     failures: dict[str, int] = field(default_factory=dict)
+    quarantined: int = 0  # rows set aside, which checks don't count
+
+    @property
+    def checked_rows(self) -> int:
+        return self.rows - self.quarantined
 
     def visible_at(self, t: dt.datetime) -> bool:
         return self.landed_at <= t and (self.removed_at is None or self.removed_at > t)
@@ -110,6 +115,7 @@ def collect_file_facts(landing: DataFrame, facts: DataFrame, rules: list[Rule])
             fingerprint=r["fingerprint"] if rows_n else EMPTY_FINGERPRINT,
             snapshot_date=r["snapshot_date"],
             failures={x.name: (r[failure_column(x)] or 0) if rows_n else 0 for x in rules if x.scope == "row"},
+            quarantined=r["quarantined"] or 0,
         ))
     return out
 
@@ -129,9 +135,11 @@ def pending_at(files: list[FileFact], t: dt.datetime, loaded: set[str]) -> list[
 
 
 def evaluate(f: FileFact, rules: list[Rule], last_success: dt.date | None,
-             spec: FeedSpec = MOVEMENTS) -> tuple[str, tuple[str, ...], tuple[RuleResult, ...], bool]:
+             spec: FeedSpec = MOVEMENTS,
+             same_day: bool = False) -> tuple[str, tuple[str, ...], tuple[RuleResult, ...], bool]:
     """The quality gate for one attempt: status, failed ERROR checks (sorted),
-    rule results, and whether validation was reached."""
+    rule results, and whether validation was reached.  With ``same_day``, a file
+    may carry the date of the last load."""
     missing = [c for c in spec.required_columns if c not in f.declared]
     if missing:
         return FAILED, (REQUIRED_COLUMNS_CHECK,), (), False
@@ -139,15 +147,16 @@ def evaluate(f: FileFact, rules: list[Rule], last_success: dt.date | None,
     for r in rules:
         if r.scope == "file":
             if r.kind == NOT_EMPTY:
-                failed = int(f.rows == 0)
+                failed = int(f.checked_rows == 0)
             elif r.kind == AFTER_LAST_LOAD:
-                ok = last_success is None or (f.snapshot_date is not None and f.snapshot_date > last_success)
+                ok = last_success is None or (f.snapshot_date is not None and (
+                    f.snapshot_date > last_success or same_day and f.snapshot_date == last_success))
                 failed = int(not ok)
             else:
                 raise ValueError(f"unknown file check {r.kind!r} in rule {r.name!r}")
             results.append(RuleResult(r.name, r.severity, failed, 1))
-        elif f.rows > 0:
-            results.append(RuleResult(r.name, r.severity, f.failures.get(r.name, 0), f.rows))
+        elif f.checked_rows > 0:
+            results.append(RuleResult(r.name, r.severity, f.failures.get(r.name, 0), f.checked_rows))
     is_error = {r.name: r.is_error for r in rules}
     errors = tuple(sorted(x.rule_name for x in results if is_error[x.rule_name] and x.failed_rows > 0))
     return (FAILED if errors else SUCCESS), errors, tuple(results), True
@@ -155,7 +164,7 @@ def evaluate(f: FileFact, rules: list[Rule], last_success: dt.date | None,
 
 def plan_loads(files: list[FileFact], rules: list[Rule], spec: FeedSpec = MOVEMENTS,
                loaded: set[str] | None = None, last_success: dt.date | None = None,
-               first_load_id: int = 1, run_times: list[dt.datetime] | None = None) -> LoadPlan:
+               first_load_id: int = 1, run_times: list[dt.datetime] | None = None, same_day: bool = False) -> LoadPlan:
     """Replay the load job over the landing log: one run per landing time.
 
     ``loaded``, ``last_success`` (the latest snapshot date loaded so far) and ``first_load_id`` describe what earlier
@@ -169,7 +178,7 @@ def plan_loads(files: list[FileFact], rules: list[Rule], spec: FeedSpec = MOVEME
         pending = pending_at(files, t, loaded)
         runs.append(Run(t, tuple(pending)))
         for f in pending:
-            status, checks, results, reached = evaluate(f, rules, last_success, spec)
+            status, checks, results, reached = evaluate(f, rules, last_success, spec, same_day)
             attempts.append(Attempt(load_id, t, f, status, checks, results, reached))
             load_id += 1
             if status != SUCCESS:
@@ -202,6 +211,16 @@ QUALITY_SCHEMA = T.StructType([
     T.StructField("passed", T.BooleanType(), False),
 ])
 
+#: An alert's kind and rule, the value that raised it, and the value or limit that it is compared with.
+ALERT_TYPE = T.StructType([
+    T.StructField("kind", T.StringType(), False),
+    T.StructField("rule_name", T.StringType(), True),
+    T.StructField("value", T.DoubleType(), True),
+    T.StructField("against", T.DoubleType(), True),
+])
+MASS_DELETION = "mass_deletion"
+RULE_DRIFT = "rule_drift"
+
 PENDING_SCHEMA = T.StructType([
     T.StructField("run_at", T.TimestampType(), False),
     T.StructField("position", T.IntegerType(), False),
@@ -219,3 +238,11 @@ def quality_rows(attempts) -> list[tuple]:
 def pending_rows(plan: LoadPlan) -> list[tuple]:
     return [(run.run_at, i + 1, f.file_name, f.snapshot_date)
             for run in plan.runs for i, f in enumerate(run.pending)]
+
+
+def drift_alerts(now, before, threshold: float) -> list[tuple]:
+    """WARNING rules whose failure rate moved by ``threshold`` percentage points or more since the last load."""
+    rate = lambda r: 100.0 * r.failed_rows / r.total_rows
+    earlier = {r.rule_name: rate(r) for r in before}
+    return [(RULE_DRIFT, r.rule_name, rate(r), earlier[r.rule_name]) for r in now
+            if r.severity == "WARNING" and r.rule_name in earlier and abs(rate(r) - earlier[r.rule_name]) >= threshold]

@@ -2,8 +2,8 @@
 
 ``folder`` holds the feed's tables as Parquet (``snapshot_movement``,
 ``landing_file``, ``quality_rule``, ``type_alias`` and ``key_candidate``).
-Functions that need the load job's tables share one ``Ledger`` per session
-and folder, which derives them in one batch and materialises them once.
+Functions that need the load job's tables read the published ones
+(``tidemark.plans.published``), after the job has loaded what landed since.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ from tidemark.operators.changes import open_versions
 from tidemark.operators.issues import quality_issue_backlog as issue_backlog
 from tidemark.operators.normalize import normalize_rows, stage_rows
 from tidemark.operators.quality import read_rules
-from tidemark.plans.ledger import Ledger, ledger_for
+from tidemark.plans.ledger import Ledger
+from tidemark.plans.load_job import REPORTED, LoadPolicy
+from tidemark.plans.published import Published, published_for
 from tidemark.plans.runs import PENDING_SCHEMA, pending_rows, plan_restatement
 from tidemark.sources.feed import alias_map, collect_control, read_feed
 from tidemark.spec import MOVEMENTS
@@ -36,13 +38,8 @@ AUDIT_LOAD_ID = 7
 DRIFT_THRESHOLD_PCT = 0.5
 
 
-def _ledger(spark: SparkSession, folder: str) -> Ledger:
-    return ledger_for(spark, folder)
-
-
-def _first_load_id(ledger: Ledger) -> int:
-    s = ledger.plan.successes
-    return s[0].load_id if s else -1
+def _published(spark: SparkSession, folder: str) -> Published:
+    return published_for(spark, folder)
 
 
 # -- files and normalisation ---------------------------------------------------
@@ -60,27 +57,27 @@ def required_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
-    L = _ledger(spark, folder)
+    L = _published(spark, folder)
     return G.file_fingerprint(L.landing, L.facts)
 
 
 def snapshot_date(spark: SparkSession, folder: str) -> DataFrame:
-    L = _ledger(spark, folder)
+    L = _published(spark, folder)
     return G.snapshot_dates(L.landing, L.facts)
 
 
 def pending_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    L = _ledger(spark, folder)
+    L = _published(spark, folder)
     return spark.createDataFrame(pending_rows(L.plan), PENDING_SCHEMA)
 
 
 def dq_row_rules(spark: SparkSession, folder: str) -> DataFrame:
-    L = _ledger(spark, folder)
+    L = _published(spark, folder)
     return G.dq_row_rules(L.facts, L.rules)
 
 
 def dq_gate(spark: SparkSession, folder: str) -> DataFrame:
-    L = _ledger(spark, folder)
+    L = _published(spark, folder)
     return G.dq_gate(L.landing, L.facts, L.rules)
 
 
@@ -92,179 +89,189 @@ def row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 # -- the load job's tables -------------------------------------------------------
 
 def load_runs(spark: SparkSession, folder: str) -> DataFrame:
-    return _ledger(spark, folder).audit()
+    return _published(spark, folder).audit()
 
 
 def load_history(spark: SparkSession, folder: str) -> DataFrame:
-    return _ledger(spark, folder).history_table()
+    return _published(spark, folder).history_table()
 
 
 def load_current(spark: SparkSession, folder: str) -> DataFrame:
-    return _ledger(spark, folder).current()
+    return _published(spark, folder).current()
 
 
 def load_quality_results(spark: SparkSession, folder: str) -> DataFrame:
-    return _ledger(spark, folder).quality()
+    return _published(spark, folder).quality()
+
+
+def quarantine_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily load with invalid rows set aside instead of whole files rejected."""
+    tables = published_for(spark, folder, policy=LoadPolicy(set_aside=True))
+    return tables.audit((*REPORTED[:5], "rows_quarantined", *REPORTED[5:]))
+
+
+def published_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The flow reports that are stored with every load."""
+    return _published(spark, folder).reports()
 
 
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return _ledger(spark, folder).counts().select(
+    return _published(spark, folder).counts().select(
         "load_id", "snapshot_date", "rows_read", "rows_inserted", "rows_updated", "rows_deleted", "rows_unchanged")
 
 
 def reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    L = _ledger(spark, folder)
+    L = _published(spark, folder)
     return G.reconcile(L.staged(), L.history(), L.counts(), L.loads(), L.success_count)
 
 
 def table_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    L = _ledger(spark, folder)
+    L = _published(spark, folder)
     return G.table_constraints(L.current(), L.history_table(), L.audit(), L.quality())
 
 
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
-    L = _ledger(spark, folder)
+    L = _published(spark, folder)
     return L.delta().select(F.col("load_id").cast("int"), "side", "row_hash", *MOVEMENTS.data_columns, "paired")
 
 
 def pair_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    return K.corrections_report(_ledger(spark, folder).delta())
+    return K.corrections_report(_published(spark, folder).delta())
 
 
 def ambiguous_key_report(spark: SparkSession, folder: str) -> DataFrame:
-    return K.ambiguous_key_report(_ledger(spark, folder).delta())
+    return K.ambiguous_key_report(_published(spark, folder).delta())
 
 
 def key_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
-    L = _ledger(spark, folder)
+    L = _published(spark, folder)
     rows = collect_control(L.feed.keys.select("key_name", "key_columns"))
     candidates = [(r["key_name"], list(r["key_columns"])) for r in rows]
-    return K.key_sensitivity(L.delta(), candidates, L.loads(), _first_load_id(L))
+    return K.key_sensitivity(L.delta(), candidates, L.loads(), L.first_load_id)
 
 
 def repeated_key_fate(spark: SparkSession, folder: str) -> DataFrame:
-    L = _ledger(spark, folder)
-    fate = A.previous_rows_fate(L.previous_state(), L.delta())
-    return K.repeated_key_fate(fate, L.delta())
+    L = _published(spark, folder)
+    return K.repeated_key_fate(L.delta(), L.loads())
 
 
 def rekeyed_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    return M.rekeyed_corrections(_ledger(spark, folder).delta())
+    return M.rekeyed_corrections(_published(spark, folder).delta())
 
 
 def similarity_tie_break(spark: SparkSession, folder: str) -> DataFrame:
-    return M.similar_corrections(_ledger(spark, folder).delta())
+    return M.similar_corrections(_published(spark, folder).delta())
 
 
 # -- time travel -----------------------------------------------------------------
 
 def state_as_of(spark: SparkSession, folder: str, day: dt.date = STATE_DAY) -> DataFrame:
-    return TT.state_on(_ledger(spark, folder).history_table(), day)
+    return TT.state_on(_published(spark, folder).history_table(), day)
 
 
 def current_from_history(spark: SparkSession, folder: str) -> DataFrame:
-    return open_versions(_ledger(spark, folder).history_table())
+    return open_versions(_published(spark, folder).history_table())
 
 
 def state_change_between(spark: SparkSession, folder: str, d1: dt.date = CHANGE_FROM_DAY,
                          d2: dt.date = CHANGE_TO_DAY) -> DataFrame:
-    return TT.state_change_between(_ledger(spark, folder).history_table(), d1, d2)
+    return TT.state_change_between(_published(spark, folder).history_table(), d1, d2)
 
 
 def history_as_of_load(spark: SparkSession, folder: str, load_id: int = AUDIT_LOAD_ID) -> DataFrame:
-    L = _ledger(spark, folder)
+    L = _published(spark, folder)
     return TT.history_as_of_load(L.history_table(), L.loads(), load_id)
 
 
 def state_series(spark: SparkSession, folder: str) -> DataFrame:
-    L = _ledger(spark, folder)
+    L = _published(spark, folder)
     return A.state_series(L.delta(), L.loads())
 
 
 def restored_rows(spark: SparkSession, folder: str) -> DataFrame:
-    L = _ledger(spark, folder)
+    L = _published(spark, folder)
     return TT.restored_rows(L.history(), L.loads())
 
 
 def reverted_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    return TT.reverted_corrections(_ledger(spark, folder).history_table())
+    return TT.reverted_corrections(_published(spark, folder).history_table())
 
 
 def version_lineage(spark: SparkSession, folder: str) -> DataFrame:
-    return TT.version_lineage(_ledger(spark, folder).history_table())
+    return TT.version_lineage(_published(spark, folder).history_table())
 
 
 # -- analytics over changes ----------------------------------------------------------
 
 def changes_by_date(spark: SparkSession, folder: str) -> DataFrame:
-    return A.changes_by_date(_ledger(spark, folder).history_table())
+    return A.changes_by_date(_published(spark, folder).history_table())
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    L = _ledger(spark, folder)
-    return A.late_arrivals(L.history_table(), L.loads(), L.previous_state())
+    L = _published(spark, folder)
+    return A.late_arrivals(L.history_table(), L.loads(), L.delta())
 
 
 def churn_by_product(spark: SparkSession, folder: str) -> DataFrame:
-    L = _ledger(spark, folder)
+    L = _published(spark, folder)
     return A.churn_by_product(L.delta(), L.loads())
 
 
 def snapshot_totals(spark: SparkSession, folder: str) -> DataFrame:
-    L = _ledger(spark, folder)
+    L = _published(spark, folder)
     return A.snapshot_totals(L.delta(), L.loads())
 
 
 def correction_magnitude(spark: SparkSession, folder: str) -> DataFrame:
-    return A.correction_magnitude(_ledger(spark, folder).history_table())
+    return A.correction_magnitude(_published(spark, folder).history_table())
 
 
 def approx_correction_median(spark: SparkSession, folder: str) -> DataFrame:
-    return A.approx_correction_median(_ledger(spark, folder).history_table())
+    return A.approx_correction_median(_published(spark, folder).history_table())
 
 
 def corrected_fields(spark: SparkSession, folder: str) -> DataFrame:
-    return A.corrected_fields(_ledger(spark, folder).history_table())
+    return A.corrected_fields(_published(spark, folder).history_table())
 
 
 def load_trends(spark: SparkSession, folder: str) -> DataFrame:
-    L = _ledger(spark, folder)
+    L = _published(spark, folder)
     return A.load_trends(L.quality(), L.counts(), L.rules)
 
 
 def rule_drift_alerts(spark: SparkSession, folder: str, threshold: float = DRIFT_THRESHOLD_PCT) -> DataFrame:
-    L = _ledger(spark, folder)
+    L = _published(spark, folder)
     return A.rule_drift_alerts(L.quality(), L.counts(), L.rules, threshold)
 
 
 def change_age(spark: SparkSession, folder: str) -> DataFrame:
-    L = _ledger(spark, folder)
-    return A.change_age(L.history_table(), _first_load_id(L))
+    L = _published(spark, folder)
+    return A.change_age(L.history_table(), L.first_load_id)
 
 
 def client_change_log(spark: SparkSession, folder: str) -> DataFrame:
-    return A.client_change_log(_ledger(spark, folder).history_table())
+    return A.client_change_log(_published(spark, folder).history_table())
 
 
 def client_positions(spark: SparkSession, folder: str) -> DataFrame:
-    L = _ledger(spark, folder)
+    L = _published(spark, folder)
     return A.client_positions(L.delta(), L.loads())
 
 
 def month_net_bridge(spark: SparkSession, folder: str) -> DataFrame:
-    L = _ledger(spark, folder)
+    L = _published(spark, folder)
     return A.month_net_bridge(L.delta(), L.loads())
 
 
 def quality_issue_backlog(spark: SparkSession, folder: str) -> DataFrame:
-    L = _ledger(spark, folder)
+    L = _published(spark, folder)
     return issue_backlog(L.history_table(), L.rules)
 
 
 # -- analytics over the current state ----------------------------------------------------
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:
-    return _ledger(spark, folder).current()
+    return _published(spark, folder).current()
 
 
 def current_overview(spark, folder):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_bucketed(df: DataFrame, path: str, key: str, buckets: int, compression: str = "snappy") -> DataFrame:
@@ -18,3 +18,12 @@ def write_bucketed(df: DataFrame, path: str, key: str, buckets: int, compression
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     return table
+
+
+def read_bucketed(spark: SparkSession, path: str, columns: str, key: str, buckets: int) -> DataFrame:
+    """Read a folder that ``write_bucketed`` wrote, in any session. ``columns`` are names and types as in SQL."""
+    name = f"bucketed_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION '{path}'")
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table

@@ -7,12 +7,16 @@ small control tables: quality rules, direction aliases and candidate keys.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 MOVEMENTS_TABLE = "snapshot_movement"
 LANDING_TABLE = "landing_file"
@@ -71,6 +75,16 @@ def collect_control(df: DataFrame) -> list[Row]:
     return df.collect()
 
 
+def control_table(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType) -> DataFrame:
+    """A few rows of job control as a table.  They travel as Arrow data, which starts no Python worker."""
+    def value(x, kind: T.DataType):
+        return x.astimezone(dt.timezone.utc) if x is not None and isinstance(kind, T.TimestampType) else x
+    columns = list(zip(*rows)) or [()] * len(schema)
+    held = [pa.array([value(x, f.dataType) for x in column], kind.type)
+            for column, f, kind in zip(columns, schema, to_arrow_schema(schema))]
+    return spark.createDataFrame(pa.table(held, names=schema.names), schema)
+
+
 def alias_map(aliases: DataFrame) -> dict[str, str]:
     """Direction spellings (cleaned, lower case) to their canonical code."""
     rows = collect_control(aliases.select("alias", "canonical"))
