@@ -30,7 +30,7 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 #: How the vocabulary splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text in a block; one longer text is a block of its own.
-BLOCK = 16_000_000
+BLOCK = 6_000_000
 #: Parts of the words' hash space for each shuffle partition.
 PARTS = 4
 APART = b"\xff"  # in no UTF-8 text
