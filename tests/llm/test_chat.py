@@ -24,3 +24,10 @@ def test_everything_is_read_back_from_the_output(spark):
         assert formatted[conv].count("<|im_start|>") == formatted[conv].count("<|im_end|>\n") == len(held)
     assert {r[0]: tuple(r)[1:] for r in chat_report(turns).collect()} == expected
     assert chat_report(turns.limit(0)).count() == 0
+
+
+def test_a_turn_without_a_role_is_never_valid(spark):
+    roles = {1: ["user", "assistant", None, "user", "assistant"], 2: ["user", "assistant", ""], 3: [None], 4: ["user", "assistant"] * 2}
+    turns = spark.createDataFrame([(i, n, r, "x") for i, own in roles.items() for n, r in enumerate(own)],
+                                  "conv_id long, turn long, role string, text string")
+    assert {r.conv_id: r.valid for r in format_chats(turns).collect()} == {1: False, 2: False, 3: False, 4: True}

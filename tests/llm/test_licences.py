@@ -1,4 +1,5 @@
 import re
+import time
 
 import pytest
 
@@ -41,5 +42,14 @@ def test_expressions(expression, permits):
     assert evaluate(expression)[1] == permits
 
 
+def test_time_follows_the_number_of_notices(spark):
+    """A text of 1 MB that only repeats a notice; counting words up to each place would take minutes."""
+    notice = "under the MIT license. "
+    began = time.monotonic()
+    row = scan_licences(table(spark, [(1, notice * 45_000)])).first()
+    assert (row.n_base, row.first_word, row.last_word) == (45_000, 0, 4 * 44_999)
+    assert time.monotonic() - began < 20
+
+
 def test_an_empty_table(spark):
     assert scan_licences(table(spark, [])).count() == 0

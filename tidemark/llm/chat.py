@@ -52,7 +52,9 @@ def format_chats(turns: DataFrame, template: Template = CHAT) -> DataFrame:
     allowed = F.create_map(*[F.lit(x) for a, followers in template.follows.items() for b in followers
                              for x in (f"{a}>{b}", b)])
     # The state is the last role; a step that the table lacks leads to null, and so does every step from there.
-    state = F.aggregate(F.concat(F.col("said.role"), F.array(F.lit(""))), F.lit(""),
+    # A turn without a role is no end: it gets a name that no template has.
+    named = F.transform("said.role", lambda role: F.when(role == "", "\n").otherwise(role))
+    state = F.aggregate(F.concat(named, F.array(F.lit(""))), F.lit(""),
                         lambda state, role: allowed[F.concat(state, F.lit(">"), role)])
     segment = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
     segments = F.flatten(F.transform("said", lambda s: F.array(

@@ -103,7 +103,7 @@ def _scan(text: str, automaton: ahocorasick.Automaton) -> tuple:
     tagged = False
     for end, phrase in automaton.iter(line):
         if phrase in PHRASES:
-            places.append(line.count(" ", 0, end - len(phrase)) - 1)
+            places.append(end - len(phrase))
             base.add(PHRASES[phrase])
         elif phrase == TAG:
             tagged = True
@@ -117,7 +117,9 @@ def _scan(text: str, automaton: ahocorasick.Automaton) -> tuple:
     labels |= base
     free = len([x for x in labels if x in PERMISSIVE]) / len(labels) if labels else 0.0
     score = permits / choices if choices and not base else free
-    return (len(words), len(places), min(places, default=None), max(places, default=None),
+    # Words are counted up to two places only, so that many notices cost no more than one.
+    first, last = (line.count(" ", 0, pick(places)) - 1 if places else None for pick in (min, max))
+    return (len(words), len(places), first, last,
             ",".join(sorted(base)), ",".join(sorted(labels)), score)
 
 
