@@ -155,4 +155,41 @@ REPORT_SQL = {
           AND n.previous_row_hash = w.row_hash AND n.before_load = w.load_id))
         SELECT opened, rule_name, count(*), count(*) FILTER (NOT fails), count(*) FILTER (fails AND valid_to IS NOT NULL),
           count(*) FILTER (fails AND valid_to IS NULL), avg(valid_from - opened_on) FILTER (NOT fails) FROM ends GROUP BY opened, rule_name""",
+    "change_age": """SELECT load_id, operation, date_diff('day', date, valid_from) AS days_back, count(*) FROM history
+        WHERE load_id > (SELECT min(load_id) FROM attempts WHERE status = 'SUCCESS') GROUP BY load_id, operation, days_back""",
+    "client_running_net": f"""WITH days AS (SELECT client_id, date, CAST(coalesce({_NET}, 0) AS DECIMAL(38,2)) AS day_net FROM current
+          WHERE date IS NOT NULL GROUP BY client_id, date)
+        SELECT *, CAST(sum(day_net) OVER (PARTITION BY client_id ORDER BY date) AS DECIMAL(38,2)) FROM days""",
+    "client_positions": f"""WITH {_LOADS} SELECT load_id, client_id, count(*), {_NET}
+        FROM loads JOIN normalised USING (file_name) GROUP BY load_id, client_id""",
+    "history_as_of_load": f"""SELECT row_hash, previous_row_hash, operation, {_DATA}, valid_from,
+        CASE WHEN valid_to <= (SELECT snapshot_date FROM attempts WHERE load_id = 7) THEN valid_to END, load_id
+        FROM history WHERE load_id <= 7""",
+    "restored_rows": f"""WITH {_LOADS}, back AS (SELECT h.*, (SELECT arg_max(p.valid_to, p.load_id) FROM history p
+            WHERE p.row_hash = h.row_hash AND p.operation <> 'DELETE' AND p.load_id < h.load_id) AS gone
+          FROM history h WHERE operation <> 'DELETE')
+        SELECT load_id, operation, (SELECT load_id FROM loads WHERE snapshot_date = gone), {_DATA} FROM back WHERE gone IS NOT NULL""",
+    "profile_sign": """SELECT file_name, type, count(*) FILTER (amount < 0), count(*) FILTER (amount = 0), count(*) FILTER (amount > 0),
+        count(*) - count(amount) FROM normalised GROUP BY file_name, type""",
+    "state_series": f"""WITH {_LOADS}, spans AS (SELECT file_name, snapshot_date, lead(snapshot_date) OVER (ORDER BY load_id) AS next FROM loads),
+        states AS (SELECT snapshot_date, any_value(next) AS next, count(*) AS n, {_NET} AS net FROM spans JOIN normalised USING (file_name)
+          GROUP BY snapshot_date)
+        SELECT CAST(day AS DATE), n, net, day = snapshot_date FROM states,
+          unnest(generate_series(snapshot_date, coalesce(next - 1, snapshot_date), INTERVAL 1 DAY)) AS days(day)""",
+    "rule_drift_alerts": f"""WITH {_LOADS}, rates AS (SELECT n, load_id, rule_name, 100.0::DOUBLE * failed_rows / total_rows AS pct
+          FROM quality JOIN loads USING (load_id) WHERE severity = 'WARNING')
+        SELECT a.load_id, a.rule_name, a.pct, b.pct, a.pct - b.pct FROM rates a JOIN rates b ON b.rule_name = a.rule_name AND b.n = a.n - 1
+        WHERE abs(a.pct - b.pct) >= 0.5""",
+    "repeated_key_fate": f"""WITH {_LOADS}, moves AS (
+          SELECT l.load_id, b.client_id, b.date, b.product, b.fund, b.type, 1 AS held, coalesce(d.paired, false) AS corrected,
+            NOT coalesce(d.paired, true) AS deleted, false AS inserted
+          FROM loads l JOIN normalised b ON b.file_name = l.before_file
+          LEFT JOIN diff d ON d.load_id = l.load_id AND d.row_hash = b.row_hash AND d.side = 'vanished'
+          UNION ALL SELECT load_id, client_id, date, product, fund, type, 0, false, false, true FROM diff WHERE side = 'appeared' AND NOT paired),
+        keys AS (SELECT load_id, sum(held) AS held, count(*) FILTER (corrected) AS corrected, count(*) FILTER (deleted) AS deleted,
+          count(*) FILTER (inserted) AS inserted FROM moves GROUP BY load_id, client_id, date, product, fund, type)
+        SELECT load_id, held, held - corrected - deleted, corrected, deleted, inserted, count(*) FROM keys WHERE held > 1 GROUP BY ALL""",
+    "published_reports": " UNION ALL ".join(f"""(WITH {_LOADS} SELECT load_id, snapshot_date, '{d}', CAST({d} AS VARCHAR) AS value, count(*),
+        {_IN}, {_OUT}, {_NET}, count(*) - count(amount) FROM loads JOIN normalised USING (file_name) GROUP BY load_id, snapshot_date, value)"""
+                                            for d in ("product", "fund", "commercial_name", "date")),
 }
