@@ -7,7 +7,8 @@ the folder that ``spark.tidemark.warehouse`` names, or else under the session's
 
 Tables belong to the state of the feed that they were loaded from.  New files are
 added to them.  If a quality rule, an alias or a file that was loaded before has
-changed since, a new set of tables is loaded from the start.
+changed since, a new set of tables is loaded from the start.  A new set is known to other sessions once it is complete,
+so sessions that start at the same time load sets of their own.  Later files must be added by one session at a time.
 """
 
 from __future__ import annotations
@@ -221,8 +222,9 @@ def _opened(feed: Feed, root: str, files: list[str], log: list[dict], spec: Feed
     same = last and set(last["files"]) <= set(files) and last["landed"] == _landed(log, until)
     tables = last["tables"] if same else uuid.uuid4().hex[:12]
     landed = _landed(log, max((x["landed_at"] for x in log), default=""))
-    if not same or last["landed"] != landed or last["files"] != files:
-        control_table(spark, [(tables, dt.datetime.now(), files, landed)], FEEDS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/feeds")
     job = LoadJob(feed, Warehouse(spark, f"{root}/{tables}", spec), spec, policy=policy)
     job.run_all()
+    if not same or last["landed"] != landed or last["files"] != files:
+        (control_table(spark, [(tables, dt.datetime.now(), files, landed)], FEEDS_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(f"{root}/feeds"))
     return Published(job)
