@@ -148,6 +148,35 @@ def flow_reports(states: DataFrame, spec: FeedSpec = MOVEMENTS,
             .agg(*[totals[name].alias(name) for name in ("rows", "inflow", "outflow", "net", "missing_amounts")]))
 
 
+def change_offsetting(delta: DataFrame, loads: DataFrame, spec: FeedSpec = MOVEMENTS) -> DataFrame:
+    """How much of each load's change in net flow cancels out within the total, between products and between clients.
+
+    Per load after the first and level: the groups with rows before or after it, those whose net changed, and the
+    sum of the changes with and without their signs.  A group's rows are a running sum of its changes, so no state
+    is read; rows without a product or client are a group."""
+    sign = F.when(F.col("side") == APPEARED, F.lit(1)).otherwise(F.lit(-1))
+    cells = delta.groupBy("seq", "product", "client_id").agg(
+        F.sum(sign).alias("_moved"), F.coalesce(F.sum(sign * net_flow(spec)), F.lit(0)).alias("_change"))
+    levels = {"total": F.lit(None).cast("string"), "product": F.col("product"), "client": F.col("client_id")}
+    groups = F.array(*[F.struct(F.lit(name).alias("level"), value.alias("_group")) for name, value in levels.items()])
+    moved = (cells.select("seq", "_moved", "_change", F.inline(groups)).groupBy("level", "_group", "seq")
+             .agg(F.sum("_moved").alias("_moved"), F.sum("_change").alias("_change")))
+    so_far = Window.partitionBy("level", "_group").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows, change = F.col("_rows"), F.col("_change")
+    steps = moved.withColumn("_rows", F.sum("_moved").over(so_far)).groupBy("level", "seq").agg(
+        F.count_if(rows == F.col("_moved")).alias("_entered"), F.count_if(rows == 0).alias("_left"),
+        F.count_if(change != 0).alias("_changed"), F.sum(change).alias("_net"), F.sum(F.abs(change)).alias("_gross"))
+    # One row per load and level.
+    each = loads.select("seq", "load_id", F.explode(F.array(*map(F.lit, levels))).alias("level"))
+    earlier = Window.partitionBy("level").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    before = F.sum(count(F.col("_entered")) - count(F.col("_left"))).over(earlier)
+    return (each.join(steps, ["level", "seq"], "left").withColumn("_before", before).where("seq > 1")
+            .select(F.col("load_id").cast("int"), "level", (count(F.col("_before")) + count(F.col("_entered"))).alias("groups"),
+                    count(F.col("_changed")).alias("groups_changed"),
+                    *[F.coalesce(F.col(f"_{c}"), F.lit(0)).cast(MONEY_TOTAL).alias(f"{c}_change") for c in ("net", "gross")]))
+
+
 def snapshot_totals(delta: DataFrame, loads: DataFrame, spec: FeedSpec = MOVEMENTS) -> DataFrame:
     return state_totals_by_load(delta, loads, spec).drop("seq")
 

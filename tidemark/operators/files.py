@@ -59,7 +59,7 @@ def file_facts(raw: DataFrame, landing: DataFrame | None, aliases: dict[str, str
     norm = normalised_columns(aliases, spec)
     rows = source.select("file_name", "_text", *[c.alias(n) for n, c in norm.items()])
     kept = ~breaks_error_rule(rules) if set_aside else F.lit(True)
-    date = F.when(kept, F.col(spec.date_column))
+    date = F.when(kept, F.col(spec.date_column) if spec.date_column else F.lit(None).cast("date"))
     agg = rows.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows"),
         *fingerprint_sums(F.col("_text")),

@@ -163,22 +163,25 @@ def table_constraints(current: DataFrame, history: DataFrame, audit: DataFrame,
     return out
 
 
-def load_violations(changes: DataFrame, snapshot_date) -> list[str]:
+def load_violations(changes: DataFrame, snapshot_date, spec: FeedSpec = MOVEMENTS) -> list[str]:
     """Sorted names of the constraints of the current and history tables that a load's changes would break.
 
     A load closes the open version of every hash that it touches, so what it appends decides. No other row is read."""
     appeared = F.col("side") != VANISHED
+    filled = {f"_{i}": name for i, name in enumerate(spec.filled_columns)}
     per_hash = changes.groupBy("row_hash").agg(
-        F.count_if(appeared).alias("open"), F.count_if(F.col("client_id").isNull()).alias("nobody"),
-        F.count_if(appeared & F.col("client_id").isNull()).alias("nobody_now"))
+        F.count_if(appeared).alias("open"),
+        *[F.count_if(F.col(name).isNull()).alias(f"{at}_any") for at, name in filled.items()],
+        *[F.count_if(appeared & F.col(name).isNull()).alias(f"{at}_now") for at, name in filled.items()])
     found = per_hash.agg(F.count_if(F.col("open") > 1).alias("twice"), F.count_if(F.col("row_hash").isNull()).alias("unnamed"),
-                         F.sum("nobody").alias("nobody"), F.sum("nobody_now").alias("nobody_now"),
-                         F.count(F.lit(1)).alias("any")).first()
+                         F.count(F.lit(1)).alias("any"),
+                         *[F.sum(f"{at}_{when}").alias(f"{at}_{when}") for at in filled for when in ("any", "now")]).first()
     undated = snapshot_date is None and found["any"]
     broken = {"current.row_hash.unique": found["twice"], "history.row_hash.one_open": found["twice"],
               "current.row_hash.not_null": found["unnamed"], "history.row_hash.not_null": found["unnamed"],
-              "current.client_id.not_null": found["nobody_now"], "history.client_id.not_null": found["nobody"],
               "current.valid_from.not_null": undated, "history.valid_from.not_null": undated}
+    for at, name in filled.items():
+        broken |= {f"current.{name}.not_null": found[f"{at}_now"], f"history.{name}.not_null": found[f"{at}_any"]}
     return sorted(name for name, violations in broken.items() if violations)
 
 

@@ -25,10 +25,13 @@ COPY_CHUNK = 200_000
 
 def normalised_columns(aliases: dict[str, str], spec: FeedSpec = MOVEMENTS) -> dict[str, Column]:
     """Normalised data columns as expressions over the raw columns."""
+    exact = dict(spec.exact_columns)
     out: dict[str, Column] = {}
     for name in spec.data_columns:
         raw = F.col(spec.raw_name(name))
-        if name == spec.date_column:
+        if name in exact:
+            out[name] = raw.cast(exact[name])
+        elif name == spec.date_column:
             out[name] = parse_date(raw, spec.date_formats)
         elif name == spec.direction_column:
             out[name] = map_alias(raw, aliases)

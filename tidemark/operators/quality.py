@@ -47,9 +47,9 @@ class Rule:
         raise ValueError(f"unknown row check {self.kind!r} in rule {self.name!r}")
 
 
-def read_rules(rules: DataFrame) -> list[Rule]:
+def read_rules(rules: DataFrame | None) -> list[Rule]:
     """The rule table as Rule objects, in report order."""
-    rows = collect_control(rules)
+    rows = [] if rules is None else collect_control(rules)
     out = [Rule(r["rule_name"], r["severity"], r["scope"], r["column_name"], r["check_kind"], r["rule_order"])
            for r in rows]
     return sorted(out, key=lambda r: (r.order, r.name))

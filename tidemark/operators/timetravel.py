@@ -5,9 +5,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.operators.changes import DELETE, INSERT, UPDATE, predecessors, state_as_of
+from tidemark.operators.changes import (APPEARED, DELETE, INSERT, UPDATE, VANISHED, change_rows, correction_pairs,
+                                        history_from_changes, mark_pairs, predecessors, state_as_of)
 from tidemark.session import shared_folder
+from tidemark.sources.feed import collect_control, control_table
 from tidemark.spec import FeedSpec, MOVEMENTS
 
 
@@ -36,6 +39,28 @@ def history_as_of_load(history: DataFrame, loads: DataFrame, load_id: int) -> Da
     return rows.select(*cols)
 
 
+def thin_history(history: DataFrame, kept: DataFrame, spec: FeedSpec = MOVEMENTS) -> DataFrame:
+    """The history as if only some of its loads had been applied, with the changes between two of them merged.
+
+    ``kept`` has ``load_id`` and ``snapshot_date`` of those loads, one for each date, the last load among them.  A
+    version begins and ends with the first kept load from its own dates on.  What begins and ends with the same one
+    leaves no trace, so only changes are read, and no snapshot is needed."""
+    days = sorted((r["snapshot_date"], r["load_id"]) for r in collect_control(kept.select("snapshot_date", "load_id")))
+    dates = F.array(*[F.lit(day) for day, _ in days]).cast("array<date>")
+    rows = history.where(F.col("operation") != DELETE)
+    at = lambda day: F.size(F.filter(dates, lambda d: d < day)) + 1
+    steps = F.array(F.struct(at(F.col("valid_from")).alias("seq"), F.lit(1).alias("_step")),
+                    F.struct(F.when(F.col("valid_to").isNotNull(), at(F.col("valid_to"))).alias("seq"), F.lit(-1).alias("_step")))
+    net = (rows.select("row_hash", *spec.data_columns, F.inline(steps)).where("seq IS NOT NULL")
+           .groupBy("row_hash", "seq", *spec.data_columns).agg(F.sum("_step").alias("_step")).where("_step != 0"))
+    delta = net.select("seq", F.when(F.col("_step") > 0, APPEARED).otherwise(VANISHED).alias("side"), "row_hash",
+                       *spec.data_columns)
+    loads = control_table(history.sparkSession, [(seq, *load) for seq, load in enumerate(days, start=1)],
+                          T.StructType([T.StructField("seq", T.IntegerType()), *kept.select("snapshot_date", "load_id").schema]))
+    marked = mark_pairs(delta, correction_pairs(delta, spec)).join(F.broadcast(loads), "seq")
+    return history_from_changes(change_rows(marked, spec), spec)
+
+
 def restored_rows(history: DataFrame, loads: DataFrame, spec: FeedSpec = MOVEMENTS) -> DataFrame:
     """Versions that vanished in one load and came back unchanged in a later
     one: the returning row, its load, and the load where it had gone."""

@@ -36,17 +36,16 @@ def read_delivery(spark: SparkSession, landing: str, name: str,
     """A delivery's rows with every raw column, NULL where the file has none, and the columns it has."""
     rows = spark.read.parquet(f"{landing.rstrip('/')}/{name}")
     there = [c for c in spec.required_columns if c in rows.columns]
-    types = {spec.raw_name(spec.amount_column): "double"}
-    cols = [(F.col(c) if c in there else F.lit(None)).cast(types.get(c, "string")).alias(c)
+    cols = [(F.col(c) if c in there else F.lit(None)).cast(spec.raw_type(c)).alias(c)
             for c in spec.required_columns]
     return rows.select(F.lit(name).alias("file_name"), *cols), there
 
 
-def load_folder(landing: str, warehouse: Warehouse, rules: DataFrame, aliases: DataFrame,
+def load_folder(landing: str, warehouse: Warehouse, rules: DataFrame | None = None, aliases: DataFrame | None = None,
                 dates: dict[str, dt.date] | None = None, spec: FeedSpec = MOVEMENTS) -> list[Attempt]:
     """One run over the files of ``landing`` that aren't loaded yet, by snapshot date, up to the first failure.
 
-    ``dates`` gives snapshot dates by file name; other files are dated by their latest movement."""
+    Without ``rules`` every delivery that has the feed's columns is loaded.  ``dates`` gives snapshot dates by file name; other files are dated by their latest movement."""
     spark = warehouse.spark
     loaded = {r["file_name"] for r in warehouse.successes()}
     stamps = {n: stamp for n, stamp in delivered_files(spark, landing).items() if n not in loaded}

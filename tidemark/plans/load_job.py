@@ -189,15 +189,13 @@ class Warehouse:
 
     def quarantine(self) -> DataFrame:
         """Raw rows that successful loads set aside, with the rules that they break."""
-        raw = [T.StructField(c, T.DoubleType() if c == self.spec.raw_name(self.spec.amount_column) else T.StringType())
-               for c in ("file_name", *self.spec.required_columns)]
+        raw = [T.StructField(c, T._parse_datatype_string(self.spec.raw_type(c))) for c in ("file_name", *self.spec.required_columns)]
         schema = T.StructType([*raw, T.StructField("reasons", T.ArrayType(T.StringType()))])
         return self.of_loads("quarantine", schema, self.successes()).drop("snapshot_date")
 
 
 def _data_fields(spec: FeedSpec) -> list[T.StructField]:
-    types = {spec.date_column: T.DateType(), spec.amount_column: T._parse_datatype_string(spec.amount_type)}
-    return [T.StructField(c, types.get(c, T.StringType())) for c in spec.data_columns]
+    return [T.StructField(c, T._parse_datatype_string(spec.column_type(c))) for c in spec.data_columns]
 
 
 def current_schema(spec: FeedSpec) -> T.StructType:
@@ -381,7 +379,7 @@ class LoadJob:
                   "updated": done["updated"], "deleted": done["vanished"] - done["updated"],
                   "unchanged": held - done["appeared"], "buckets": buckets}
         counts["deleted_pct"] = 100 * counts["deleted"] / there if there else None
-        violations = load_violations(written, a.file.snapshot_date)
+        violations = load_violations(written, a.file.snapshot_date, spec)
         if violations:
             raise Refused(violations)
         if self.policy.most_deleted_pct is not None and (counts["deleted_pct"] or 0) > self.policy.most_deleted_pct:

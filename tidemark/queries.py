@@ -36,6 +36,9 @@ CHANGE_FROM_DAY = dt.date(2025, 3, 4)
 CHANGE_TO_DAY = dt.date(2025, 3, 9)
 AUDIT_LOAD_ID = 7
 DRIFT_THRESHOLD_PCT = 0.5
+# Days that a thinned history keeps: some older ones, and all from a day on.
+KEPT_DAYS = (dt.date(2025, 3, 3), dt.date(2025, 3, 6))
+KEPT_SINCE = dt.date(2025, 3, 9)
 
 
 def _published(spark: SparkSession, folder: str) -> Published:
@@ -183,6 +186,18 @@ def history_as_of_load(spark: SparkSession, folder: str, load_id: int = AUDIT_LO
     return TT.history_as_of_load(L.history_table(), L.loads(), load_id)
 
 
+def history_thinning(spark: SparkSession, folder: str, days: tuple[dt.date, ...] = KEPT_DAYS,
+                     since: dt.date = KEPT_SINCE) -> DataFrame:
+    """The published history with only the chosen older days and all from ``since`` on; the last load always stays.
+
+    The thinned table is stored beside the full one, which readers keep."""
+    L = _published(spark, folder)
+    loads = L.loads()
+    kept = loads.where(F.col("snapshot_date").isin(*days) | (F.col("snapshot_date") >= since) | (F.col("seq") == L.success_count))
+    name = "thinned-" + "-".join(f"{d:%Y%m%d}" for d in (*sorted(days), since))
+    return L.view(name, lambda: TT.thin_history(L.history_table(), kept))
+
+
 def state_series(spark: SparkSession, folder: str) -> DataFrame:
     L = _published(spark, folder)
     return A.state_series(L.delta(), L.loads())
@@ -258,6 +273,11 @@ def client_positions(spark: SparkSession, folder: str) -> DataFrame:
     return A.client_positions(L.delta(), L.loads())
 
 
+def change_offsetting(spark: SparkSession, folder: str) -> DataFrame:
+    L = _published(spark, folder)
+    return A.change_offsetting(L.delta(), L.loads())
+
+
 def month_net_bridge(spark: SparkSession, folder: str) -> DataFrame:
     L = _published(spark, folder)
     return A.month_net_bridge(L.delta(), L.loads())

@@ -111,6 +111,14 @@ REPORT_SQL = {
               WHEN 'commercial_name' THEN commercial_name WHEN 'amount' THEN CAST(amount AS VARCHAR) END) IS NULL
             WHEN 'not_negative' THEN amount < 0 WHEN 'not_zero' THEN amount = 0 END) AS bad
           FROM normalised, quality_rule WHERE scope = 'row' GROUP BY ALL)""",
+    "change_offsetting": f"""WITH {_LOADS}, sides AS (
+        SELECT l.load_id, l.n, x.product, x.client_id, CASE WHEN type = 'entrada' THEN amount ELSE -amount END AS flow, 
+          x.file_name = l.file_name AS after FROM loads l JOIN normalised x ON x.file_name IN (l.file_name, l.before_file)),
+      grouped AS (SELECT load_id, level, g, coalesce(sum(flow) FILTER (after), 0) - coalesce(sum(flow) FILTER (NOT after), 0) AS change
+        FROM (SELECT *, 'total' AS level, NULL AS g FROM sides UNION ALL SELECT *, 'product', product FROM sides
+          UNION ALL SELECT *, 'client', client_id FROM sides) WHERE n > 1 GROUP BY load_id, level, g)
+      SELECT load_id, level, count(*), count(*) FILTER (change <> 0), CAST(sum(change) AS DECIMAL(38,2)),
+        CAST(sum(abs(change)) AS DECIMAL(38,2)) FROM grouped GROUP BY load_id, level""",
     "month_net_bridge": f"""WITH {_LOADS}, {_PAIRS}, net AS (SELECT row_hash, date_trunc('month', date)::DATE AS month, product, amount,
           coalesce(CASE WHEN type = 'entrada' THEN amount ELSE -amount END, 0) AS net, file_name FROM normalised),
         parts AS (

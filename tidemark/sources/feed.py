@@ -32,8 +32,8 @@ class Feed:
 
     movements: DataFrame
     landing: DataFrame
-    rules: DataFrame
-    aliases: DataFrame
+    rules: DataFrame | None = None
+    aliases: DataFrame | None = None
     keys: DataFrame | None = None
 
     @property
@@ -85,9 +85,9 @@ def control_table(spark: SparkSession, rows: Iterable[tuple], schema: T.StructTy
     return spark.createDataFrame(pa.table(held, names=schema.names), schema)
 
 
-def alias_map(aliases: DataFrame) -> dict[str, str]:
+def alias_map(aliases: DataFrame | None) -> dict[str, str]:
     """Direction spellings (cleaned, lower case) to their canonical code."""
-    rows = collect_control(aliases.select("alias", "canonical"))
+    rows = [] if aliases is None else collect_control(aliases.select("alias", "canonical"))
     return {r["alias"]: r["canonical"] for r in rows}
 
 

@@ -19,17 +19,21 @@ class FeedSpec:
     data_columns: tuple[str, ...]
     # Business key that pairs a vanished row with an appeared one.
     business_key: tuple[str, ...]
-    # Normalised column holding the movement date.
-    date_column: str = "date"
-    # Normalised column holding the direction and the inflow code.
-    direction_column: str = "type"
+    # Normalised column holding the movement date; None if deliveries are always dated by whoever loads them.
+    date_column: str | None = "date"
+    # Normalised column holding the direction and the inflow code, if there is one.
+    direction_column: str | None = "type"
     inflow_code: str = "entrada"
     outflow_code: str = "salida"
-    amount_column: str = "amount"
+    amount_column: str | None = "amount"
     amount_type: str = "decimal(18,2)"
     # Raw text columns that are only cleaned, and those that are also lower-cased.
     cleaned_columns: tuple[str, ...] = ()
     folded_columns: tuple[str, ...] = ()
+    # Columns that are taken as they are delivered, with their types.
+    exact_columns: tuple[tuple[str, str], ...] = ()
+    # Columns without which no row may be published.
+    filled_columns: tuple[str, ...] = ("client_id",)
     # Date layouts tried in order on cleaned text: (shape regex, separator, part order).
     date_formats: tuple[tuple[str, str], ...] = field(default_factory=tuple)
 
@@ -39,6 +43,15 @@ class FeedSpec:
                 return raw
         return normalised
 
+    def column_type(self, name: str) -> str:
+        """The type of a data column in the published tables."""
+        return dict([*self.exact_columns, (self.date_column, "date"), (self.amount_column, self.amount_type)]).get(name, "string")
+
+    def raw_type(self, raw: str) -> str:
+        """The type that a raw column is read with."""
+        exact = {self.raw_name(name): kind for name, kind in self.exact_columns}
+        return exact.get(raw, "double" if self.amount_column and raw == self.raw_name(self.amount_column) else "string")
+
 
 # The client-movement feed.  Required raw columns, in the order reports list them.
 MOVEMENTS = FeedSpec(
