@@ -20,8 +20,9 @@ from tidemark.llm.components import components
 
 #: Fingerprints that are compared one by one at the bottom of a tree.
 LEAF = 256
-#: Fingerprints that the upper levels are built from, and those that a shard should hold.
-SAMPLED, SHARD = 4096, 16_384
+#: Fingerprints that the upper levels are built from, and those that a shard should hold. Each level sends two in five
+#: fingerprints both ways, so shards are as large as a task can search in a minute or two.
+SAMPLED, SHARD = 65_536, 1_048_576
 
 
 def fingerprint(text: str | None, shingle_words: int = 3, seed: int = 42) -> int:
