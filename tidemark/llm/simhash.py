@@ -20,7 +20,7 @@ from tidemark.llm.components import components
 
 #: Fingerprints that are compared one by one at the bottom of a tree.
 LEAF = 256
-#: Fingerprints that the upper levels are built from, and those that a shard should hold. Each level sends two in five
+#: Fingerprints that the upper levels are built from on average, and those that a shard should hold. Each level sends two in five
 #: fingerprints both ways, so shards are as large as a task can search in a minute or two.
 SAMPLED, SHARD = 65_536, 1_048_576
 
@@ -142,7 +142,9 @@ def group_near(docs: DataFrame, max_bits: int = 2, shingle_words: int = 3, doc_i
     points = written(points, "points")
     total = points.count()
     levels = max(0, int(np.ceil(np.log2(max(total, 1) / SHARD))))
-    sample = [r[0] for r in points.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(SAMPLED).collect()]
+    # As many as SAMPLED on average, at any size: fingerprints are distinct here, and so their hashes are spread evenly.
+    chosen = points.where(F.pmod(F.xxhash64("fingerprint"), F.lit(max(total, 1))) < SAMPLED)
+    sample = [r[0] for r in chosen.select("fingerprint").collect()] if levels else []
     tree = grow(np.array(sample, np.int64).view(np.uint64), levels)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
