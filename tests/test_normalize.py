@@ -25,6 +25,13 @@ def test_clean_text_trims_then_collapses(spark):
     assert got == ["a b", None, " a", "x", None, None, "a b"]
 
 
+def test_each_raw_text_is_cleaned_once(spark, capsys):
+    normalize_rows(_raw(spark, []).repartition(2), ALIASES).explain()
+    texts = [c for c in MOVEMENTS.required_columns if c != "amount"]
+    plan = capsys.readouterr().out
+    assert [plan.count(f"trim({c}#") for c in texts] == [1] * len(texts)
+
+
 def test_direction_fund_date_and_money(spark):
     rows = [
         ("f", "C1", "2024-10-05", "P", " IN ", "Fondo  1", 1.5, "d", "e"),
