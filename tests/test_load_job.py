@@ -11,6 +11,7 @@ from tests.conftest import data_dir
 from tidemark.plans.ledger import Ledger
 from tidemark.plans.load_job import (Interrupted, LoadJob, Warehouse, audit_report, renumbered_finished,
                                      renumbered_history)
+from tidemark.plans.runs import plan_loads
 from tidemark.sources.feed import read_feed
 
 DATA = ["client_id", "date", "product", "type", "fund", "amount", "description", "commercial_name"]
@@ -82,3 +83,10 @@ def test_a_table_that_cannot_be_read_is_not_taken_for_an_empty_one(spark):
         broken.write("this is no Parquet file")
     with pytest.raises(Exception, match="audit"):
         Warehouse(spark, root).successes()
+
+
+def test_rows_of_one_stored_file_are_spread_before_they_are_normalised(spark, capsys):
+    job = LoadJob(read_feed(spark, data_dir("sf0.001")), Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp")))
+    job._snapshot(plan_loads(job.files, job.rules).attempts[0]).explain()
+    plan = capsys.readouterr().out
+    assert "trim(" in plan[:plan.index("RoundRobinPartitioning")] and "trim(" not in plan[plan.rindex("RoundRobinPartitioning"):]
