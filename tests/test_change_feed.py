@@ -35,3 +35,16 @@ def test_each_change_is_passed_on_once_while_files_land(spark):
         ("one", "INSERT", "a", 1, None, 1), ("one", "INSERT", "b", 1, None, 2), ("one", "INSERT", "last", 1, None, 0),
         ("two", "UPDATE", "a", 1, 1, 5), ("two", "DELETE", "b", 1, 2, None), ("two", "INSERT", "c", 2, None, 3),
         ("two", "DELETE", "last", 1, 0, None), ("two", "INSERT", "last", 2, None, 0)} and len(found) == 8
+
+
+def test_the_part_files_of_a_delivery_are_one_batch(spark):
+    landing, wh = new_work_folder(spark, "landing"), Warehouse(spark, new_work_folder(spark, "followed"))
+    rules = spark.createDataFrame([("client_known", "ERROR", "row", "client_id", "not_null", 1)],
+                                  "rule_name string, severity string, scope string, column_name string, check_kind string, rule_order int")
+    aliases = spark.createDataFrame([("in", "entrada")], "alias string, canonical string")
+    rows = spark.createDataFrame([(f"c{i}", "2025-01-01", "p", "IN", "f", float(i), None, None) for i in range(9)], ROW)
+    rows.repartition(3).write.parquet(f"{landing}/one")
+    query = follow_folder(landing, wh, rules, aliases, new_work_folder(spark, "checkpoint"), availableNow=True)
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 0
+    assert sorted(r.client_id for r in change_feed(wh).collect()) == [f"c{i}" for i in range(9)]
