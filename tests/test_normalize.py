@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.text import clean_text
+from tidemark.operators.files import file_facts
 from tidemark.operators.normalize import expand_counts, normalize_rows, stage_rows
 from tidemark.spec import MOVEMENTS
 
@@ -86,3 +87,15 @@ def test_hot_copy_group_numbers_like_a_small_one(spark):
     small = stage_rows(norm, by=("file_name",)).select("copy_no", "row_hash")
     chunked = stage_rows(norm, by=("file_name",), chunk=16).select("copy_no", "row_hash")
     assert sorted(small.collect()) == sorted(chunked.collect())
+
+
+def test_no_regular_expression_runs_on_every_row(spark):
+    raw = _raw(spark, [("f", *["a  b"] * 5, 1.0, "x", "y")])
+    assert "regexp" not in normalize_rows(raw, ALIASES)._jdf.queryExecution().toString()
+
+
+def test_fingerprint_tells_where_nulls_are_but_not_the_order_of_rows(spark):
+    one, other = ("a", None, "b", "in", None, 1.0, None, "x"), (None, "a", "b", "in", None, 1.0, None, "x")
+    rows = [("f", *one), ("f", *other), ("g", *other), ("g", *one), ("h", *one), ("h", *one)]
+    found = {r["file_name"]: r["fingerprint"] for r in file_facts(_raw(spark, rows), None, ALIASES, []).collect()}
+    assert found["f"] == found["g"] != found["h"]
