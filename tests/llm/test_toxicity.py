@@ -36,6 +36,26 @@ def test_accuracy_on_texts_kept_from_training(spark, model):
     assert clean == {i for i, s in found.items() if s < toxicity.TOXIC}
 
 
+def test_every_labelled_document_takes_part(spark):
+    """One made-up insult is known from few of many documents only, wherever they lie."""
+    rows = [(i, f"{'zqwert' if i % 500 == 7 else 'plain'} words", int(i % 500 == 7)) for i in range(20_000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    seen = []
+
+    def counted(rows, weights, learn=toxicity._round):
+        seen.append(rows.count())
+        return learn(rows, weights)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(toxicity, "_round", counted)
+        patch.setattr(toxicity, "_thresholds", lambda rows, model, find=toxicity._thresholds: (
+            seen.append(rows.count()), find(rows, model))[1])
+        model = toxicity.train_on(table.drop("toxic"), table.select("doc_id", "toxic"))
+    assert seen[0] == seen[1] and seen[1] + seen[2] == 20_000
+    assert toxicity.keep_clean(table, model).where("toxic = 1").count() == 0
+    assert toxicity.keep_clean(table, model).count() == 20_000 - 40
+
+
 def test_odd_rows_get_a_score(spark, model):
     rows = texts() + [(None, "Blorghead " * 5000)]
     found = toxicity.score(table(spark, rows), model).collect()

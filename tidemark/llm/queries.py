@@ -21,7 +21,7 @@ def held_out() -> Column:
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
     """A classifier trained on the labelled documents that aren't held out."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out())
-    return toxicity.train_on(documents(spark, folder), labels)
+    return toxicity.train_on(documents(spark, folder).where(~held_out()), labels)
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
