@@ -81,6 +81,14 @@ def test_later_sessions_add_only_what_landed_since(spark, feed, monkeypatch):
         "current.client_id.not_null", "history.client_id.not_null"]
 
 
+def test_facts_about_files_are_known_before_any_is_loaded(spark, feed, monkeypatch):
+    folder, loaded = feed("abc"), []
+    monkeypatch.setattr(LoadJob, "_apply", lambda self, a, apply=LoadJob._apply: loaded.append(a.file.file_name) or apply(self, a))
+    pending = [(r.run_at.day, r.position, r.file_name) for r in Q.pending_snapshots(spark, folder).collect()]
+    assert pending == [(7, 1, "a"), (8, 1, "b"), (9, 1, "c")] and loaded == []
+    assert Q.load_runs(spark, folder).count() == 3 and loaded == ["a", "c"]
+
+
 def test_rows_set_aside_are_kept_apart(spark, feed):
     folder = feed("abc")
     found = [tuple(r)[3:10] for r in Q.quarantine_load(spark, folder).orderBy("load_id").collect()]
