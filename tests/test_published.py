@@ -86,7 +86,8 @@ def test_facts_about_files_are_known_before_any_is_loaded(spark, feed, monkeypat
     monkeypatch.setattr(LoadJob, "_apply", lambda self, a, apply=LoadJob._apply: loaded.append(a.file.file_name) or apply(self, a))
     dated = {r.file_name: (r.snapshot_date.day, r.parsed_rows) for r in Q.snapshot_date(spark, folder).collect()}
     pending = [(r.run_at.day, r.position, r.file_name) for r in Q.pending_snapshots(spark, folder).collect()]
-    assert dated == {"a": (1, 3), "b": (2, 4), "c": (3, 3)}
+    failed = {r.file_name: r.failed_rows for r in Q.dq_row_rules(spark, folder).where("rule_name = 'client_known'").collect()}
+    assert dated == {"a": (1, 3), "b": (2, 4), "c": (3, 3)} and failed == {"a": 0, "b": 1, "c": 0}
     assert pending == [(7, 1, "a"), (8, 1, "b"), (9, 1, "c")] and loaded == []
     assert Q.load_runs(spark, folder).count() == 3 and loaded == ["a", "c"]
 
